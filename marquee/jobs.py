@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import reports
+from marquee.plans import customers, dimensions, quality, reports, sales
 from marquee.sources.star import read_star
 
 
@@ -58,3 +58,199 @@ def top_moving_avg_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
 def city_peak_moving_avg(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each city's peak trailing 4-week mean of weekly sales over 2010-2018."""
     return reports.city_peak_moving_avg(read_star(spark, source_dir))
+
+
+# --- dimensions and audits ---------------------------------------------------
+
+def calendar_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension covering 2014-2026 and every fact date_key."""
+    return dimensions.calendar_dimension(spark, read_star(spark, source_dir).fact)
+
+
+def customer_dimension_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension with one-line addresses and age bands."""
+    return dimensions.customer_dimension_build(read_star(spark, source_dir).customer)
+
+
+def cinema_dimension_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cinema dimension with hall size bands."""
+    return dimensions.cinema_dimension_build(read_star(spark, source_dir).cinema)
+
+
+def promotion_dimension_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The promotion dimension with descriptions and discounts."""
+    return dimensions.promotion_dimension_build(read_star(spark, source_dir).promotion)
+
+
+def showing_dimension_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The show-slot dimension with the part of day."""
+    return dimensions.showing_dimension_build(read_star(spark, source_dir).showing)
+
+
+def age_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale of a known customer with the customer's age at purchase."""
+    return dimensions.age_at_purchase(read_star(spark, source_dir))
+
+
+def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A dense, repeatable key for each distinct customer natural key."""
+    return dimensions.assign_surrogate_keys(read_star(spark, source_dir))
+
+
+def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One audit row with the row count of each star table."""
+    return dimensions.table_counts(read_star(spark, source_dir))
+
+
+# --- quality ------------------------------------------------------------------
+
+
+def dedupe_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first arrival of each transaction id."""
+    return quality.dedupe_transactions(read_star(spark, source_dir))
+
+
+def dedupe_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer key with the canonical key of its natural key."""
+    return quality.dedupe_customer_dimension(read_star(spark, source_dir))
+
+
+def fact_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per dimension, sales whose key has no dimension row."""
+    return quality.fact_orphan_keys(read_star(spark, source_dir))
+
+
+def customer_natural_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys loaded under several customer keys."""
+    return quality.customer_natural_key_duplicates(read_star(spark, source_dir))
+
+
+def standardize_fact_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Canonical payment-method and browser spellings per sale."""
+    return quality.standardize_fact_categories(read_star(spark, source_dir))
+
+
+def fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw fact's shares, means and coverage, one row per metric."""
+    return quality.fact_profile(read_star(spark, source_dir))
+
+
+def validate_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first warehouse rule each raw sale breaks, or null."""
+    return quality.validate_fact_rows(read_star(spark, source_dir))
+
+
+def missing_city_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City-weeks of 2014-2018 without any sale."""
+    return quality.missing_city_weeks(read_star(spark, source_dir))
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sale month, how late rows arrive after the sale."""
+    return quality.late_arrival_profile(read_star(spark, source_dir))
+
+
+# --- sales --------------------------------------------------------------------
+
+
+def sales_by_age_band_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per year and age band at purchase."""
+    return sales.sales_by_age_band_at_purchase(read_star(spark, source_dir))
+
+
+def city_weekly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly sales per cinema city."""
+    return sales.city_weekly_sales(read_star(spark, source_dir))
+
+
+def city_weekly_moving_avg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each city's weekly sales with a trailing 4-week mean."""
+    return sales.city_weekly_moving_avg(read_star(spark, source_dir))
+
+
+def weekly_sales_exponential_smoothing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each city's weekly sales, exponentially smoothed."""
+    return sales.weekly_sales_exponential_smoothing(read_star(spark, source_dir))
+
+
+def monthly_sales_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets and sales per month and genre."""
+    return sales.monthly_sales_by_genre(read_star(spark, source_dir))
+
+
+def top_directors_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, directors in the five highest sales totals."""
+    return sales.top_directors_by_year(read_star(spark, source_dir))
+
+
+def promotion_type_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume and price per ticket per promotion type."""
+    return sales.promotion_type_effect(read_star(spark, source_dir))
+
+
+def online_share_by_city_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Online share of sales per city and year."""
+    return sales.online_share_by_city_year(read_star(spark, source_dir))
+
+
+def paymethod_mix_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment-method mix within each channel."""
+    return sales.paymethod_mix_by_channel(read_star(spark, source_dir))
+
+
+def sales_by_day_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by part of day and weekend or weekday."""
+    return sales.sales_by_day_period(read_star(spark, source_dir))
+
+
+def cinema_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each cinema's yearly sales and growth on the previous year."""
+    return sales.cinema_yoy_growth(read_star(spark, source_dir))
+
+
+def movie_sales_after_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per movie, sales before, during and after its opening 28 days."""
+    return sales.movie_sales_after_release(read_star(spark, source_dir))
+
+
+def hall_size_ticket_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets and transactions per hall size band and year."""
+    return sales.hall_size_ticket_totals(read_star(spark, source_dir))
+
+
+def genre_rank_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genres ranked inside each city by tickets."""
+    return sales.genre_rank_by_city(read_star(spark, source_dir))
+
+
+def weekly_sales_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ISO week's sales next to the previous year's."""
+    return sales.weekly_sales_year_over_year(read_star(spark, source_dir))
+
+
+def sales_cube_city_genre_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales over every subset of city, genre and year."""
+    return sales.sales_cube_city_genre_year(read_star(spark, source_dir))
+
+
+# --- customers ----------------------------------------------------------------
+
+
+def top_customers_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city, customers in the ten highest spending totals."""
+    return customers.top_customers_by_city(read_star(spark, source_dir))
+
+
+def repeat_customer_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, the share of customers buying at least twice."""
+    return customers.repeat_customer_share(read_star(spark, source_dir))
+
+
+def customer_spend_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, sales, tickets, spend and first and last day."""
+    return customers.customer_spend_summary(read_star(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by first-purchase year, active in each later year."""
+    return customers.customer_cohort_retention(read_star(spark, source_dir))
