@@ -14,8 +14,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import customers, dimensions, quality, reports, sales
-from marquee.sources.star import read_star
+from marquee.plans import batch, customers, dimensions, quality, reports, sales
+from marquee.schema import CINEMA_DT
+from marquee.session import run_folder
+from marquee.sources import jdbc, text_export, warehouse
+from marquee.sources.star import read_star, table_path
 
 
 # --- the eight reports -------------------------------------------------------
@@ -254,3 +257,52 @@ def customer_spend_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers by first-purchase year, active in each later year."""
     return customers.customer_cohort_retention(read_star(spark, source_dir))
+
+
+# --- loads, exports and audits -------------------------------------------------
+
+def run_all_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs the eight reports into a new output folder; one row per report."""
+    return batch.run_all_reports(read_star(spark, source_dir), run_folder(spark, "reports"))
+
+
+def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads the raw star into a new warehouse folder; the count audit row."""
+    return warehouse.load_warehouse(spark, read_star(spark, source_dir),
+                                    run_folder(spark, "warehouse"))
+
+
+def require_empty_guard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether a load into the folder's fact table may start, with its row count."""
+    return warehouse.fact_table_guard(spark, table_path(source_dir, "transaction_ft"))
+
+
+def parse_fact_text_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows of the valid export lines; invalid lines go to a quarantine folder."""
+    lines = read_star(spark, source_dir).text_lines
+    text_export.quarantined_lines(lines).write.parquet(run_folder(spark, "quarantine"))
+    return text_export.parse_fact_text_lines(lines)
+
+
+def export_fact_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the fact as tab-separated text files; returns the lines read back."""
+    folder = run_folder(spark, "fact-text")
+    text_export.write_fact_text(read_star(spark, source_dir).fact, folder)
+    return spark.read.text(folder).withColumnRenamed("value", "line")
+
+
+def load_fact_from_text_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merges the export's new sales into a fact folder; returns the added rows."""
+    star = read_star(spark, source_dir)
+    root = run_folder(spark, "text-merge")
+    return text_export.merge_text_export(
+        spark, star.text_lines, f"{root}/transaction_ft", f"{root}/quarantine",
+        f"{root}/staging", base_fact=star.fact)
+
+
+def jdbc_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appends cinema_dt to an embedded in-process database and reads it back."""
+    import uuid
+    url = f"jdbc:derby:memory:marquee_{uuid.uuid4().hex[:12]};create=true"
+    cinemas = read_star(spark, source_dir).cinema.select(*CINEMA_DT.fieldNames())
+    return jdbc.jdbc_roundtrip(cinemas, url, "cinema_dt", key="cinema_key")
