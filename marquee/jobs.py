@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import batch, customers, dimensions, quality, reports, sales
+from marquee.plans import batch, customers, dimensions, generate, quality, reports, sales
 from marquee.schema import CINEMA_DT
 from marquee.session import run_folder
 from marquee.sources import jdbc, text_export, warehouse
@@ -306,3 +306,72 @@ def jdbc_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     url = f"jdbc:derby:memory:marquee_{uuid.uuid4().hex[:12]};create=true"
     cinemas = read_star(spark, source_dir).cinema.select(*CINEMA_DT.fieldNames())
     return jdbc.jdbc_roundtrip(cinemas, url, "cinema_dt", key="cinema_key")
+
+
+# --- synthetic generation -------------------------------------------------------
+# Generated sizes follow the given tables, so the work grows with them.
+
+def _template_order(generated: DataFrame, template: DataFrame, extra: list[str]) -> DataFrame:
+    """The generated rows in the stand-in table's column order, extras last."""
+    return generated.select(*template.columns, *extra)
+
+
+def seeded_uniform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The repeatable draw of stream 'sale' (seed 42) for every transaction id."""
+    return generate.seeded_uniform_draws(read_star(spark, source_dir).fact, "sale",
+                                         id_col="transaction_id")
+
+
+def generate_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many synthetic customers as customer_dt has rows."""
+    template = read_star(spark, source_dir).customer
+    return _template_order(generate.generate_customer_dimension(spark, template.count()),
+                           template, ["age_group"])
+
+
+def generate_movie_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many synthetic movies as movie_dt has rows."""
+    template = read_star(spark, source_dir).movie
+    return _template_order(generate.generate_movie_dimension(spark, template.count()),
+                           template, [])
+
+
+def generate_cinema_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many synthetic cinemas as cinema_dt has rows."""
+    template = read_star(spark, source_dir).cinema
+    return _template_order(generate.generate_cinema_dimension(spark, template.count()),
+                           template, ["hall_size"])
+
+
+def generate_promotion_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many synthetic promotions as promotion_dt has rows."""
+    template = read_star(spark, source_dir).promotion
+    out = generate.generate_promotion_dimension(spark, template.count())
+    return out.select("promotion_key", "promotion_id", "promotion_type", "description",
+                      "discount")
+
+
+def generate_showing_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many synthetic show slots as showing_dt has rows, at most 72."""
+    template = read_star(spark, source_dir).showing
+    return _template_order(generate.generate_showing_dimension(spark, template.count()),
+                           template, ["period"])
+
+
+def generate_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Synthetic sales sampled from the folder's dimensions, ten per customer row."""
+    star = read_star(spark, source_dir)
+    n = 10 * star.customer.count()
+    return generate.generate_sales_fact(star.customer, star.movie, star.cinema,
+                                        star.promotion, star.showing, n)
+
+
+def populate_synthetic_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A synthetic warehouse with the folder's table sizes; the count audit row."""
+    star = read_star(spark, source_dir)
+    counts = dimensions.table_counts(star).first()
+    return warehouse.populate_synthetic_warehouse(
+        spark, run_folder(spark, "synthetic-warehouse"),
+        customers=counts.customer_rows, movies=counts.movie_rows,
+        cinemas=counts.cinema_rows, promotions=counts.promo_rows,
+        showings=counts.showing_rows, facts=counts.fact_rows)

@@ -194,3 +194,33 @@ SELECT CAST(greatest(4748, (SELECT max(date_key) FROM transaction_ft)) AS BIGINT
   (SELECT count(*) FROM showing_dt) AS showing_rows,
   (SELECT count(DISTINCT transaction_id) FROM transaction_ft) AS fact_rows
 """
+
+
+def populate_synthetic_warehouse(spark: SparkSession, warehouse: str, seed: int = 42,
+                                 as_of: _dt.date = dimensions.DEFAULT_AS_OF,
+                                 customers: int = 200_000, movies: int = 5_000,
+                                 cinemas: int = 300, promotions: int = 200, showings: int = 72,
+                                 facts: int = 1_000_000) -> DataFrame:
+    """Generates a synthetic star of the given sizes into a new warehouse.
+
+    Refuses a warehouse whose fact has rows. The calendar covers 2014-2026;
+    the fact samples its keys from the dimensions as written, and is
+    partitioned by sale_year. Returns the count audit row.
+    """
+    from marquee.plans import generate as g
+
+    def dim(table: str) -> DataFrame:
+        return spark.read.parquet(table_dir(warehouse, table))
+
+    tables = {
+        "date_dt": lambda: dimensions.calendar_dimension(spark),
+        "customer_dt": lambda: g.generate_customer_dimension(spark, customers, seed, as_of),
+        "movie_dt": lambda: g.generate_movie_dimension(spark, movies, seed),
+        "cinema_dt": lambda: g.generate_cinema_dimension(spark, cinemas, seed),
+        "promotion_dt": lambda: g.generate_promotion_dimension(spark, promotions, seed),
+        "showing_dt": lambda: g.generate_showing_dimension(spark, showings, seed),
+        "transaction_ft": lambda: g.generate_sales_fact(
+            dim("customer_dt"), dim("movie_dt"), dim("cinema_dt"), dim("promotion_dt"),
+            dim("showing_dt"), facts, seed),
+    }
+    return load_tables(spark, tables, warehouse)
