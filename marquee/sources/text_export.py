@@ -93,7 +93,7 @@ def read_text_export(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read whole by one task (``wholetext``) so its line numbers
     are exact whatever the file size and split settings.
     """
-    files = (spark.read.option("wholetext", "true").text(folder)
+    files = (spark.read.text(folder, wholetext=True)
              .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
                      F.col("value")))
     lines = files.select("source_file", F.posexplode(F.split("value", "\n", -1))

@@ -29,10 +29,10 @@ def export_file_arrivals(spark: SparkSession, folder: str,
     Each file is read whole by one task, so line numbers are exact; a final
     newline does not start another line.
     """
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    files = reader.text(folder).select(
+    files = reader.text(folder, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
         F.regexp_replace(F.col("value"), "\n\\z", "").alias("value"))
     return files.select("source_file", F.posexplode(F.split("value", "\n", -1))
