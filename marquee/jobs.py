@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import batch, customers, dimensions, generate, quality, reports, sales
+from marquee.plans import (
+    approximate, batch, customers, dimensions, generate, models, quality, reports, sales,
+)
 from marquee.schema import CINEMA_DT
 from marquee.session import run_folder
 from marquee.sources import jdbc, text_export, warehouse
@@ -375,3 +377,40 @@ def populate_synthetic_warehouse(spark: SparkSession, source_dir: str) -> DataFr
         customers=counts.customer_rows, movies=counts.movie_rows,
         cinemas=counts.cinema_rows, promotions=counts.promo_rows,
         showings=counts.showing_rows, facts=counts.fact_rows)
+
+
+# --- estimates and models ------------------------------------------------------
+
+def approx_distinct_customers_by_city_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city and year, transactions and an HLL estimate of distinct customers."""
+    return approximate.approx_distinct_customers_by_city_year(read_star(spark, source_dir))
+
+
+def approx_unit_price_quantiles_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city, approximate median and 90th percentile of the price per ticket."""
+    return approximate.approx_unit_price_quantiles_by_city(read_star(spark, source_dir))
+
+
+def sampled_sales_estimate_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly transactions and sales estimated from a 1% sample."""
+    return approximate.sampled_sales_estimate_by_year(read_star(spark, source_dir))
+
+
+def heavy_hitter_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer keys holding at least 0.05% of all sale rows, with their share."""
+    return approximate.heavy_hitter_customers(read_star(spark, source_dir))
+
+
+def online_purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out sales scored with a learned probability of buying online."""
+    return models.online_purchase_propensity(read_star(spark, source_dir))
+
+
+def weekly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each city's weekly sales forecast for the 13 weeks after ISO week 2025-52."""
+    return models.weekly_sales_forecast(read_star(spark, source_dir))
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers clustered by recency, frequency and spending."""
+    return models.customer_segments_kmeans(read_star(spark, source_dir))
