@@ -43,25 +43,29 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Reasons: 'empty_line', 'field_count', 'bad_<field>' (a non-null field that
     does not convert) and 'missing_<field>' (a required field that is null);
     the first failing check wins.
+
+    Three flat projections (split, typed fields, one flat CASE over per-field
+    flags) keep every generated method small enough for the JIT; one nested
+    expression per line would recompute each conversion inside the reason.
     """
-    fields = F.split(F.col("line"), "\t", -1)
-    parts = lines.select("source_file", "line_no", "line", fields.alias("__f"))
-    typed, checks = [], []
+    names = [f.name for f in PARSED_FACT.fields]
+    split = lines.select("source_file", "line_no", "line",
+                         F.split(F.col("line"), "\t", -1).alias("__f"))
+    typed = []
     for i, field in enumerate(PARSED_FACT.fields):
         raw = F.get(F.col("__f"), i)
-        is_null = raw == F.lit(NULL_TOKEN)
-        value = F.when(~is_null, _convert(raw, field.dataType.simpleString()))
+        value = F.when(raw != F.lit(NULL_TOKEN), _convert(raw, field.dataType.simpleString()))
         typed.append(value.cast(field.dataType).alias(field.name))
-        checks.append((~is_null & value.isNull(), f"bad_{field.name}"))
-        if field.name in _REQUIRED:
-            checks.append((is_null, f"missing_{field.name}"))
-    reason = F.lit(None).cast("string")
-    for cond, name in reversed(checks):
-        reason = F.when(cond, F.lit(name)).otherwise(reason)
+        typed.append((raw == F.lit(NULL_TOKEN)).alias(f"__null_{i}"))
+    fields = split.select("source_file", "line_no", "line",
+                          F.size("__f").alias("__n"), *typed)
     reason = (F.when(F.col("line") == "", F.lit("empty_line"))
-              .when(F.size("__f") != len(PARSED_FACT.fields), F.lit("field_count"))
-              .otherwise(reason))
-    return parts.select("source_file", "line_no", "line", *typed, reason.alias("reason"))
+              .when(F.col("__n") != len(names), F.lit("field_count")))
+    for i, name in enumerate(names):
+        reason = reason.when(~F.col(f"__null_{i}") & F.col(name).isNull(), F.lit(f"bad_{name}"))
+        if name in _REQUIRED:
+            reason = reason.when(F.col(f"__null_{i}"), F.lit(f"missing_{name}"))
+    return fields.select("source_file", "line_no", "line", *names, reason.alias("reason"))
 
 
 def parse_fact_text_lines(lines: DataFrame) -> DataFrame:
