@@ -145,6 +145,11 @@ def validate_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.validate_fact_rows(read_star(spark, source_dir))
 
 
+def fact_quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sale year and rule, the raw sale rows the warehouse rules quarantine."""
+    return quality.fact_quarantine_summary(read_star(spark, source_dir))
+
+
 def missing_city_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
     """City-weeks of 2014-2018 without any sale."""
     return quality.missing_city_weeks(read_star(spark, source_dir))

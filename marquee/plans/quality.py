@@ -12,7 +12,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.calendar import date_key_range, iso_year_week, sale_date, utc_date
+from marquee.functions.calendar import (
+    date_key_range, iso_year_week, sale_date, sale_year, utc_date,
+)
 from marquee.functions.text import canonical_spelling
 from marquee.operators.dedupe import first_arrival
 from marquee.operators.joins import orphans
@@ -371,3 +373,21 @@ SELECT sale_month, CAST(count(*) AS BIGINT) AS rows,
        max(CASE WHEN rn = (99 * n + 99) // 100 THEN delay END) / 3600000000.0 AS p99_delay_hours
 FROM r GROUP BY sale_month
 """
+
+
+def fact_quarantine_summary(star: Star) -> DataFrame:
+    """Per sale year and broken rule, the raw sale rows the warehouse rules
+    would quarantine, to follow data quality over time."""
+    checked = fact_rule_violation(star).where(F.col("reason").isNotNull())
+    return checked.groupBy(sale_year().alias("sale_year"), "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+FACT_QUARANTINE_SUMMARY_SQL = f"""
+SELECT CAST(year(DATE '2013-12-31' + CAST(date_key AS INTEGER)) AS INTEGER) AS sale_year,
+       reason, CAST(count(*) AS BIGINT) AS rows
+FROM ({VALIDATE_FACT_ROWS_SQL.replace("SELECT f.transaction_id, f.loaded_at,",
+                                      "SELECT f.transaction_id, f.loaded_at, f.date_key,")}) v
+WHERE reason IS NOT NULL
+GROUP BY 1, 2
+"""

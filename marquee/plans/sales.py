@@ -393,3 +393,21 @@ SELECT city, genre, sale_year,
        CAST(sum(total_price) AS DECIMAL(22,2)) AS total_sales
 FROM j GROUP BY CUBE (city, genre, sale_year)
 """
+
+
+WEEKLY_SALES_EXPONENTIAL_SMOOTHING_SQL = f"""
+WITH RECURSIVE w AS (
+  SELECT city, year_week, week_sales,
+         row_number() OVER (PARTITION BY city ORDER BY year_week) AS rn
+  FROM ({_CITY_WEEKS_SQL})),
+s AS (
+  SELECT city, rn, year_week, week_sales, CAST(week_sales AS DOUBLE) AS smoothed
+  FROM w WHERE rn = 1
+  UNION ALL
+  SELECT w.city, w.rn, w.year_week, w.week_sales,
+    CASE WHEN w.week_sales IS NULL THEN s.smoothed
+         WHEN s.smoothed IS NULL THEN CAST(w.week_sales AS DOUBLE)
+         ELSE 0.3 * CAST(w.week_sales AS DOUBLE) + 0.7 * s.smoothed END
+  FROM s JOIN w ON w.city = s.city AND w.rn = s.rn + 1)
+SELECT city, year_week, week_sales, smoothed FROM s
+"""

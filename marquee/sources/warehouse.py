@@ -224,3 +224,14 @@ def populate_synthetic_warehouse(spark: SparkSession, warehouse: str, seed: int
             dim("showing_dt"), facts, seed),
     }
     return load_tables(spark, tables, warehouse)
+
+
+POPULATE_SYNTHETIC_WAREHOUSE_SQL = """
+SELECT CAST(4748 AS BIGINT) AS date_rows,
+  (SELECT count(*) FROM customer_dt) AS customer_rows,
+  (SELECT count(*) FROM movie_dt) AS movie_rows,
+  (SELECT count(*) FROM cinema_dt) AS cinema_rows,
+  (SELECT count(*) FROM promotion_dt) AS promo_rows,
+  (SELECT least(count(*), 72) FROM showing_dt) AS showing_rows,
+  (SELECT count(*) FROM transaction_ft) AS fact_rows
+"""

@@ -129,3 +129,28 @@ def test_populate_synthetic_warehouse(spark, scratch):
         raise AssertionError("second population was not refused")
     except warehouse.LoadRefused:
         pass
+
+
+def test_dense_keys_are_gap_free_and_repeatable(spark, odd):
+    from marquee.operators.keys import dense_keys
+    from marquee.sources.star import read_star
+    customers = read_star(spark, odd).customer
+    a = dense_keys(customers, "customer_id", "new_key")
+    rows = a.collect()
+    ids = [r.customer_id for r in rows]
+    keys = sorted(r.new_key for r in rows)
+    distinct = customers.select("customer_id").where("customer_id IS NOT NULL").distinct().count()
+    assert len(ids) == len(set(ids)) == distinct
+    assert keys == list(range(1, distinct + 1))
+    b = dense_keys(customers.repartition(7), "customer_id", "new_key")
+    assert _same(a, b)
+
+
+def test_dense_keys_over_several_buckets(spark, monkeypatch):
+    from marquee.operators import keys as k
+    monkeypatch.setattr(k, "_VALUES_PER_BUCKET", 7)
+    df = spark.createDataFrame([(v,) for v in [5, 9, 9, 100, 3, 42, 7, 8, 1000, 11] * 3],
+                               "id bigint")
+    out = k.dense_keys(df, "id", "new_key").collect()
+    assert sorted(r.new_key for r in out) == list(range(1, 10))
+    assert len({r.id for r in out}) == 9

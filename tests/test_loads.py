@@ -23,6 +23,7 @@ CASES = {
     "load_warehouse": warehouse.LOAD_WAREHOUSE_SQL,
     "jdbc_roundtrip": jdbc.JDBC_ROUNDTRIP_SQL,
     "run_all_reports": batch.RUN_ALL_REPORTS_SQL,
+    "populate_synthetic_warehouse": warehouse.POPULATE_SYNTHETIC_WAREHOUSE_SQL,
 }
 
 
