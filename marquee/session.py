@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "marquee",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces partitions from runtime
     sizes and splits skewed join partitions; the UI stays off for batch runs.
     On a cluster, size ``spark.sql.shuffle.partitions`` to the data (about
     128-256 MB of shuffle per partition); adaptive coalescing trims it.
+    Extra settings are passed as ``conf`` (e.g. ``{"spark.driver.memory": "8g"}``
+    via ``**``), applied before the session starts.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
@@ -28,6 +30,8 @@ def build_session(master: str = "local[*]", app: str = "marquee",
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in conf.items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 

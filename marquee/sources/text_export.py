@@ -44,9 +44,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     does not convert) and 'missing_<field>' (a required field that is null);
     the first failing check wins.
 
-    Three flat projections (split, typed fields, one flat CASE over per-field
-    flags) keep every generated method small enough for the JIT; one nested
-    expression per line would recompute each conversion inside the reason.
+    Flat steps (split, typed fields, one flat CASE over per-field flags) keep
+    every expression small, and each conversion runs once per line.
     """
     names = [f.name for f in PARSED_FACT.fields]
     split = lines.select("source_file", "line_no", "line",
@@ -65,7 +64,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         reason = reason.when(~F.col(f"__null_{i}") & F.col(name).isNull(), F.lit(f"bad_{name}"))
         if name in _REQUIRED:
             reason = reason.when(F.col(f"__null_{i}"), F.lit(f"missing_{name}"))
-    return fields.select("source_file", "line_no", "line", *names, reason.alias("reason"))
+    # The one-row inline is a generator, which filters on ``reason`` cannot be
+    # pushed below; without it Catalyst would inline the whole parse into the
+    # filter condition, splitting the line again for every field it reads.
+    row = F.struct("source_file", "line_no", "line", *names, reason.alias("reason"))
+    return fields.select(F.inline(F.array(row)))
 
 
 def parse_fact_text_lines(lines: DataFrame) -> DataFrame:
