@@ -15,13 +15,15 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.bands import age_group, approx_age_years, day_period, hall_size
+from marquee.functions.bands import (
+    age_group, approx_age_years, day_period, hall_size, time_of_day,
+)
 from marquee.functions.calendar import sale_year
 from marquee.functions.draws import (
     bernoulli, clipped_lognormal, line_total, null_unless, seeded_uniform, uniform_choice,
     uniform_date, uniform_int, uniform_real, weighted_choice,
 )
-from marquee.functions.text import label
+from marquee.functions.text import join_names, label
 from marquee.operators.keys import dense_keys
 from marquee.schema import (
     BROWSERS, CALENDAR_END, CALENDAR_START, CITIES, COUNTRIES, DIRECTOR_COUNT,
@@ -122,7 +124,7 @@ def generate_movie_dimension(spark: SparkSession, n: int = 5_000, seed: int = 42
         .alias("release_date"),
         uniform_choice(_u("language", seed), LANGUAGES).alias("language"),
         uniform_choice(_u("star", seed), STARS).alias("star"),
-        F.array_join(cast, ", ").alias("movie_cast"),
+        join_names(cast).alias("movie_cast"),
         uniform_choice(_u("country", seed), COUNTRIES).alias("country"),
         label(_word("title1", seed), _word("title2", seed)).alias("title"),
         uniform_choice(_u("genre", seed), GENRES).alias("genre"),
@@ -174,7 +176,7 @@ def generate_showing_dimension(spark: SparkSession, n: int = MAX_SHOWINGS,
         (F.col("id") + 1).alias("showing_key"),
         (F.col("id") + 1).alias("showing_id"),
         F.lit(_dt.date(2014, 1, 1)).alias("show_date"),
-        F.format_string("%02d:%02d:00", hour, minute).alias("show_time"),
+        time_of_day(hour, minute).alias("show_time"),
         hour.alias("hour"),
         day_period(hour).alias("period"),
     )

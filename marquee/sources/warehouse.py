@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.calendar import sale_year
 from marquee.operators.dedupe import first_arrival
@@ -83,6 +84,29 @@ def _mark_complete(spark: SparkSession, warehouse: str, table: str) -> None:
     fs.create(path, True).close()
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Exactly the schema's columns, in its order, each cast to its type.
+
+    A missing column raises instead of being filled with nulls, and extra
+    columns are left out.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def append_dimension(df: DataFrame, warehouse: str, table: str,
+                     schema: T.StructType | None = None) -> None:
+    """Appends rows to a warehouse table under an explicit column list (the
+    table's existing schema, or ``schema``); existing rows are never updated."""
+    spark = df.sparkSession
+    path = table_dir(warehouse, table)
+    if schema is None:
+        schema = spark.read.parquet(path).schema if exists(spark, path) else df.schema
+    conform(df, schema).write.mode("append").parquet(path)
+
+
 def write_table(df: DataFrame, warehouse: str, table: str) -> None:
     """Writes one warehouse table; the fact by sale_year in bounded files.
 
@@ -177,6 +201,7 @@ def resume_warehouse_load(spark: SparkSession, star: Star, warehouse: str,
 
 
 __all__ = ["LoadRefused", "load_warehouse", "resume_warehouse_load", "require_empty",
+           "append_dimension", "conform",
            "fact_row_count", "fact_table_guard", "audit_counts", "write_table", "load_tables",
            "completed_tables"]
 

@@ -148,3 +148,18 @@ def test_resume_matches_uninterrupted_load(spark, sf001, scratch, stop_after):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     with pytest.raises(warehouse.LoadRefused):
         warehouse.resume_warehouse_load(spark, star, stopped)
+
+
+def test_append_dimension_keeps_rows_and_columns(spark, sf001, scratch):
+    from marquee.plans.dimensions import cinema_dimension_build
+    cinemas = cinema_dimension_build(read_star(spark, sf001).cinema)
+    target = f"{scratch}/wh"
+    warehouse.append_dimension(cinemas.limit(10), target, "cinema_dt")
+    # Columns in another order, plus one the table does not have.
+    shuffled = cinemas.select(*reversed(cinemas.columns)).withColumn("extra", F.lit(1))
+    warehouse.append_dimension(shuffled, target, "cinema_dt")
+    out = spark.read.parquet(f"{target}/cinema_dt")
+    assert out.columns == cinemas.columns
+    assert out.count() == 10 + cinemas.count()
+    with pytest.raises(ValueError):
+        warehouse.append_dimension(cinemas.drop("city"), target, "cinema_dt")
