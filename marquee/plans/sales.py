@@ -47,14 +47,14 @@ def sales_by_age_band_at_purchase(star: Star) -> DataFrame:
     """Transactions, tickets and sales per calendar year and the customer's age
     band on the purchase day (completed years; negative ages fall in 0-20)."""
     day = sale_date("date_key")
-    sales = star.fact.select("customer_key", "date_key", "tickets_sold", "total_price")
+    # The band depends only on (customer, day): reduce the fact to that grain
+    # before the customer join, so a heavy customer never skews it.
+    sales = star.fact.groupBy("customer_key", "date_key").agg(*_totals())
     joined = sales.join(star.customer.select("customer_key", "dob")
                         .where(F.col("dob").isNotNull()), "customer_key")
     return joined.groupBy(
         F.year(day).alias("sale_year"), age_group(age_years("dob", day)).alias("age_band")
-    ).agg(F.count(F.lit(1)).cast("bigint").alias("txn_count"),
-          F.sum("tickets_sold").cast("bigint").alias("tickets"),
-          F.sum("total_price").cast(MONEY_SUM).alias("total_sales"))
+    ).agg(*_final())
 
 
 SALES_BY_AGE_BAND_AT_PURCHASE_SQL = f"""
