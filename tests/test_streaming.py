@@ -119,3 +119,45 @@ def test_text_export_stream_matches_batch_merge(spark, sf001, scratch):
     assert quarantined.count() + good.count() == star.text_lines.count()
     assert quarantined.where(F.col("reason").isNull()).count() == 0
     _ = FACT_TEXT_LINES
+
+
+def test_weekly_totals_survive_restart(spark, sf001, scratch):
+    fact = read_star(spark, sf001).fact
+    arrivals, out, ckpt = f"{scratch}/in", f"{scratch}/w", f"{scratch}/c"
+    early = fact.where(F.col("loaded_at") < F.lit(dt.datetime(2020, 1, 1)))
+    late = fact.where(F.col("loaded_at") >= F.lit(dt.datetime(2020, 1, 1)))
+    early.write.parquet(arrivals)
+    q.run_until_done(q.weekly_sales(sale_arrivals(spark, arrivals, 1), out, ckpt))
+    # Stopped; the rest of the sales arrive and the query restarts.
+    late.write.mode("append").parquet(arrivals)
+    q.run_until_done(q.weekly_sales(sale_arrivals(spark, arrivals, 1), out, ckpt))
+    got = {r.year_week: (r.txn_count, r.week_sales) for r in spark.read.parquet(out).collect()}
+    want = {r.year_week: (r.n, r.s) for r in q.weekly_sales_totals(fact).groupBy("year_week")
+            .agg(F.sum("txn_count").alias("n"),
+                 F.sum("week_sales").cast("decimal(22,2)").alias("s")).collect()}
+    assert got == want
+
+
+def test_export_stream_restart_adds_nothing_twice(spark, sf001, scratch):
+    star = read_star(spark, sf001)
+    files = f"{scratch}/files"
+    import os
+    os.makedirs(files)
+    lines = [r.line for r in star.text_lines.orderBy("line_no").collect()]
+    half = len(lines) // 2
+    # The export split into two files that arrive one after the other.
+    parts = [("export_a.tsv", lines[:half]), ("export_b.tsv", lines[half:])]
+    fact, quarantine, ckpt = f"{scratch}/fact", f"{scratch}/q", f"{scratch}/c"
+    for i, (name, part) in enumerate(parts):
+        with open(f"{files}/{name}", "w", newline="") as fh:
+            fh.write("\n".join(part) + "\n")
+        os.utime(f"{files}/{name}", (1_600_000_000 + i, 1_600_000_000 + i))
+        q.run_until_done(q.text_export_ingest(export_file_arrivals(spark, files, 1), fact,
+                                              quarantine, ckpt, base_fact=star.fact))
+    appended = spark.read.parquet(fact)
+    n = appended.count()
+    assert n == appended.select("transaction_id").distinct().count()
+    good, bad = text_export.split_lines(star.text_lines)
+    expected_new = good.join(star.fact.select("transaction_id"), "transaction_id", "left_anti")
+    assert n == expected_new.select("transaction_id").distinct().count()
+    assert spark.read.parquet(quarantine).count() == bad.count()
