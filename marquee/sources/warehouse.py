@@ -260,3 +260,13 @@ SELECT CAST(4748 AS BIGINT) AS date_rows,
   (SELECT least(count(*), 72) FROM showing_dt) AS showing_rows,
   (SELECT count(*) FROM transaction_ft) AS fact_rows
 """
+
+
+def read_warehouse(spark: SparkSession, warehouse: str) -> Star:
+    """The star stored in a warehouse folder (one folder per table).
+
+    The fact keeps its ``sale_year`` partition column, so year filters prune
+    partitions; dimensions keep their derived columns.
+    """
+    frames = {t: spark.read.parquet(table_dir(warehouse, t)) for t in LOAD_ORDER if t != "date_dt"}
+    return Star(**frames)

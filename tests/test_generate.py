@@ -154,3 +154,17 @@ def test_dense_keys_over_several_buckets(spark, monkeypatch):
     out = k.dense_keys(df, "id", "new_key").collect()
     assert sorted(r.new_key for r in out) == list(range(1, 10))
     assert len({r.id for r in out}) == 9
+
+
+def test_fact_identical_at_any_parallelism(spark):
+    # Customer keys with gaps, so the sampler numbers them through a join.
+    customers = spark.createDataFrame([(k,) for k in range(3, 600, 7)], "customer_key bigint")
+    dims = (g.generate_movie_dimension(spark, 30), g.generate_cinema_dimension(spark, 12),
+            g.generate_promotion_dimension(spark, 9), g.generate_showing_dimension(spark))
+    a = g.generate_sales_fact(customers, *dims, n=5000, seed=3)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = g.generate_sales_fact(customers.repartition(5), *dims, n=5000, seed=3)
+        assert _same(a, b)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")

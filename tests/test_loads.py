@@ -163,3 +163,18 @@ def test_append_dimension_keeps_rows_and_columns(spark, sf001, scratch):
     assert out.count() == 10 + cinemas.count()
     with pytest.raises(ValueError):
         warehouse.append_dimension(cinemas.drop("city"), target, "cinema_dt")
+
+
+def test_reports_on_a_warehouse_prune_sale_year(spark, sf001, scratch):
+    from marquee.plans import quality, reports
+    from marquee.sources.star import Star
+    target = f"{scratch}/wh"
+    raw = read_star(spark, sf001)
+    warehouse.load_warehouse(spark, raw, target)
+    stored = warehouse.read_warehouse(spark, target)
+    df = reports.cinema_sales_rank(stored, year=2018)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(sale_year" in plan
+    deduped = Star(transaction_ft=quality.dedupe_transactions(raw), cinema_dt=raw.cinema)
+    want = reports.cinema_sales_rank(deduped, year=2018).collect()
+    assert df.collect() == want
