@@ -47,8 +47,10 @@ STATE_CODES = ["AZ", "CA", "CO", "FL", "GA", "IL", "ME", "NY", "OH", "OR", "PA",
 
 
 def _rows(spark: SparkSession, n: int) -> DataFrame:
-    """ids 0..n-1 in partitions of about a million rows."""
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    """ids 0..n-1 in partitions of at most a million rows, spread over at least
+    the cluster's default parallelism. Values depend on the id only, so the
+    partition count changes file layout, never table content."""
+    parts = max(1, -(-n // ROWS_PER_PARTITION), min(n, spark.sparkContext.defaultParallelism))
     return spark.range(0, n, 1, parts)
 
 
@@ -182,17 +184,26 @@ def generate_showing_dimension(spark: SparkSession, n: int = MAX_SHOWINGS,
     )
 
 
-def _key_sampler(dim: DataFrame, key: str, ordinal: Column, rows: DataFrame,
-                 name: str) -> DataFrame:
+def _key_stats(dims: list[tuple[DataFrame, str]]) -> list[tuple[int, int, int]]:
+    """(min, max, distinct count) of each dimension key, in one job."""
+    parts = None
+    for i, (dim, key) in enumerate(dims):
+        one = dim.agg(F.min(key).alias("lo"), F.max(key).alias("hi"),
+                      F.count_distinct(key).alias("m")).select(F.lit(i).alias("i"), "lo", "hi", "m")
+        parts = one if parts is None else parts.unionByName(one)
+    rows = {r["i"]: (r["lo"], r["hi"], r["m"]) for r in parts.collect()}
+    return [rows[i] for i in range(len(dims))]
+
+
+def _key_sampler(dim: DataFrame, key: str, stats: tuple[int, int, int], ordinal: Column,
+                 rows: DataFrame, name: str) -> DataFrame:
     """Adds ``name``: the dimension key at position ``ordinal`` (0-based) of the
     dimension's distinct keys.
 
     Dense keys (min..max without gaps) map arithmetically with no join; other
     key sets are numbered by ``dense_keys`` and joined on the position.
     """
-    stats = dim.agg(F.min(key).alias("lo"), F.max(key).alias("hi"),
-                    F.count_distinct(key).alias("m")).first()
-    lo, hi, m = stats["lo"], stats["hi"], stats["m"]
+    lo, hi, m = stats
     if m == 0:
         raise ValueError(f"cannot sample {key}: the dimension is empty")
     position = (F.floor(ordinal * F.lit(m))).cast("bigint")
@@ -218,11 +229,12 @@ def generate_sales_fact(customer: DataFrame, movie: DataFrame, cinema: DataFrame
         (F.lit(FIRST_TRANSACTION_ID) + F.col("id")).alias("transaction_id"),
         uniform_int(_u("date_key", seed), 1, days).alias("date_key"),
     )
-    for dim, key, stream in [(customer, "customer_key", "customer"),
-                             (movie, "movie_key", "movie"), (cinema, "cinema_key", "cinema"),
-                             (promotion, "promotion_key", "promotion"),
-                             (showing, "showing_key", "showing")]:
-        rows = _key_sampler(dim, key, _u(stream, seed), rows, key)
+    keyed = [(customer, "customer_key", "customer"), (movie, "movie_key", "movie"),
+             (cinema, "cinema_key", "cinema"), (promotion, "promotion_key", "promotion"),
+             (showing, "showing_key", "showing")]
+    stats = _key_stats([(dim, key) for dim, key, _ in keyed])
+    for (dim, key, stream), st in zip(keyed, stats):
+        rows = _key_sampler(dim, key, st, _u(stream, seed), rows, key)
     online = bernoulli(_u("online", seed), 0.45)
     tickets = weighted_choice(_u("tickets", seed), [1, 2, 3, 4, 5, 6], TICKET_WEIGHTS)
     unit = clipped_lognormal(_u("price_a", seed), _u("price_b", seed))

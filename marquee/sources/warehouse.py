@@ -22,7 +22,7 @@ from marquee.operators.dedupe import first_arrival
 from marquee.plans import dimensions
 from marquee.plans.quality import FACT_FIELDS
 from marquee.schema import FACT_ROWS_PER_FILE
-from marquee.session import exists
+from marquee.session import exists, shared_dir
 from marquee.sources.star import Star
 
 LOAD_ORDER = ["date_dt", "customer_dt", "movie_dt", "cinema_dt", "promotion_dt", "showing_dt",
@@ -233,6 +233,7 @@ def populate_synthetic_warehouse(spark: SparkSession, warehouse: str, seed: int
     partitioned by sale_year. Returns the count audit row.
     """
     from marquee.plans import generate as g
+    shared_dir(spark)  # checkpoints need the shared folder
 
     def dim(table: str) -> DataFrame:
         return spark.read.parquet(table_dir(warehouse, table))
@@ -244,9 +245,11 @@ def populate_synthetic_warehouse(spark: SparkSession, warehouse: str, seed: int
         "cinema_dt": lambda: g.generate_cinema_dimension(spark, cinemas, seed),
         "promotion_dt": lambda: g.generate_promotion_dimension(spark, promotions, seed),
         "showing_dt": lambda: g.generate_showing_dimension(spark, showings, seed),
+        # Checkpointed into the shared folder so the range partitioning of the
+        # write samples stored rows instead of generating every row twice.
         "transaction_ft": lambda: g.generate_sales_fact(
             dim("customer_dt"), dim("movie_dt"), dim("cinema_dt"), dim("promotion_dt"),
-            dim("showing_dt"), facts, seed),
+            dim("showing_dt"), facts, seed).checkpoint(),
     }
     return load_tables(spark, tables, warehouse)
 
