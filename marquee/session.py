@@ -45,9 +45,11 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
