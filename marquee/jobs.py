@@ -40,6 +40,11 @@ def city_browser_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.city_browser_rank(read_star(spark, source_dir))
 
 
+def state_browser_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Browsers ranked inside each cinema state by online sales."""
+    return reports.state_browser_rank(read_star(spark, source_dir))
+
+
 def top_movies_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top-10 distinct ticket totals of titles per gender in 2018, ties kept."""
     return reports.top_movies_by_gender(read_star(spark, source_dir))

@@ -8,7 +8,8 @@ import pytest
 from marquee import jobs
 
 READ_ONLY_JOBS = [
-    "cinema_sales_rank", "director_movie_rank", "city_browser_rank", "top_movies_by_gender",
+    "cinema_sales_rank", "director_movie_rank", "city_browser_rank", "state_browser_rank",
+    "top_movies_by_gender",
     "top_cinemas_by_city", "weekly_sales_moving_avg", "top_moving_avg_weeks",
     "city_peak_moving_avg", "calendar_dimension", "customer_dimension_build",
     "cinema_dimension_build", "promotion_dimension_build", "showing_dimension_build",
