@@ -143,9 +143,15 @@ def new_sales(parsed: DataFrame, existing: DataFrame) -> DataFrame:
     id: its first line in (source_file, line_no) order, with sale_year.
 
     The first-line pick is a row_number filter that Spark turns into a
-    partial per-task limit before the shuffle.
+    partial per-task limit before the shuffle. Stored ids are probed with the
+    new ids, never shuffled whole.
     """
-    known = existing.select("transaction_id").where(F.col("transaction_id").isNotNull())
+    ids = parsed.select("transaction_id").distinct()
+    # Only the existing ids that occur in the new lines matter: a semi join
+    # against the (small) set of new ids scans the stored ids without
+    # shuffling them, then the anti join runs on that small remainder.
+    known = (existing.select("transaction_id").where(F.col("transaction_id").isNotNull())
+             .join(ids, "transaction_id", "left_semi").distinct())
     fresh = parsed.join(known, "transaction_id", "left_anti")
     w = Window.partitionBy("transaction_id").orderBy("source_file", "line_no")
     first = fresh.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)

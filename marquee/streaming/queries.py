@@ -2,8 +2,10 @@
 
 * ``ingest_transactions`` appends first arrivals to the fact. Duplicate
   detection reads the fact itself instead of keeping every transaction id in
-  streaming state: each micro-batch is deduplicated, anti-joined with the
-  fact's ids and appended. The fact is the state, so state never outgrows the
+  streaming state: each micro-batch is deduplicated, the fact's ids are
+  probed with the batch's ids (a semi join the small batch side can
+  broadcast, so stored ids are scanned but never shuffled), and only unseen
+  sales are appended. The fact is the state, so state never outgrows the
   table, and a replayed batch after a crash finds its rows already there and
   appends nothing (idempotent, exactly-once in effect).
 * Running totals (weekly, daily on-time, city browsers, top titles) are
@@ -60,7 +62,9 @@ def ingest_transactions(stream: DataFrame, fact_dir: str, checkpoint: str,
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         firsts = first_arrival(_sales(batch).select(*FACT_FIELDS))
-        fresh = firsts.join(_known_ids(spark, fact_dir, None), "transaction_id", "left_anti")
+        seen = _known_ids(spark, fact_dir, None).join(
+            firsts.select("transaction_id"), "transaction_id", "left_semi").distinct()
+        fresh = firsts.join(seen, "transaction_id", "left_anti")
         (fresh.select(*FACT_FIELDS, sale_year().alias("sale_year"))
          .write.mode("append").partitionBy("sale_year").parquet(fact_dir))
 
