@@ -270,3 +270,59 @@ FROM transaction_ft WHERE transaction_id IS NOT NULL
 __all__ = ["generate_customer_dimension", "generate_movie_dimension", "generate_cinema_dimension",
            "generate_promotion_dimension", "generate_showing_dimension", "generate_sales_fact",
            "seeded_uniform_draws", "CALENDAR_START", "CALENDAR_END"]
+
+
+def _u_sql(stream: str, seed: int = 42, row: str = "id") -> str:
+    return (f"((CAST(('0x' || substr(md5('{seed}:{stream}:' || CAST({row} AS VARCHAR)), 1, 8))"
+            f" AS UBIGINT) + 0.5) / 4294967296.0)")
+
+
+def _pick_sql(values: list, stream: str) -> str:
+    items = ", ".join(repr(v) for v in values)
+    return f"([{items}][CAST(floor({_u_sql(stream)} * {len(values)}) AS INTEGER) + 1])"
+
+
+def _int_sql(stream: str, lo: int, hi: int) -> str:
+    return f"CAST({lo} + floor({_u_sql(stream)} * {hi - lo + 1}) AS BIGINT)"
+
+
+def _word_sql(prefix: str) -> str:
+    w = f"({_pick_sql(TITLE_SYLLABLES, prefix + '_a')} || {_pick_sql(TITLE_SYLLABLES, prefix + '_b')})"
+    return f"(upper(left({w}, 1)) || substr({w}, 2))"
+
+
+_CITY_PAIRS = ", ".join(f"{{'city': '{c}', 'state': '{s}'}}" for c, s in CITIES)
+
+GENERATE_SHOWING_DIMENSION_SQL = f"""
+SELECT id + 1 AS showing_key, id + 1 AS showing_id, DATE '2014-01-01' AS show_date,
+  printf('%02d:%02d:00', CAST(id // 3 AS INTEGER), {_pick_sql([0, 15, 30, 45], 'minute')})
+    AS show_time,
+  CAST(id // 3 AS INTEGER) AS hour,
+  CASE WHEN id // 3 BETWEEN 6 AND 11 THEN 'Morning' WHEN id // 3 BETWEEN 12 AND 17
+       THEN 'Afternoon' ELSE 'Night' END AS period
+FROM (SELECT range AS id FROM range(least((SELECT count(*) FROM showing_dt), 72)))
+"""
+
+GENERATE_PROMOTION_DIMENSION_SQL = f"""
+WITH t AS (SELECT range AS id, {_pick_sql(PROMOTION_TYPES, 'promo_type')} AS kind
+           FROM range((SELECT count(*) FROM promotion_dt)))
+SELECT id + 1 AS promotion_key, id + 1 AS promotion_id, kind AS promotion_type,
+  kind || ' promotion' AS description,
+  CAST(CASE WHEN kind = 'None' THEN 0 ELSE round(5.0 + {_u_sql('discount')} * 30.0, 2) END
+       AS DECIMAL(5,2)) AS discount
+FROM t
+"""
+
+GENERATE_CINEMA_DIMENSION_SQL = f"""
+WITH t AS (
+  SELECT range AS id,
+    [{_CITY_PAIRS}][CAST(floor({_u_sql('city')} * {len(CITIES)}) AS INTEGER) + 1] AS pair,
+    CAST({_int_sql('capacity', 80, 350)} AS INTEGER) AS cap
+  FROM range((SELECT count(*) FROM cinema_dt)))
+SELECT id + 1 AS cinema_key, id + 1 AS cinema_id, 'Cinema ' || CAST(id + 1 AS VARCHAR) AS cinema_name,
+  pair.city AS city, pair.state AS state, cap AS hall_capacity,
+  CAST({_int_sql('street_no', 1, 99999)} AS VARCHAR) || ' ' || {_word_sql('street_street')}
+    || ' ' || {_pick_sql(STREET_SUFFIXES, 'street_sfx')} AS address,
+  CASE WHEN cap < 140 THEN 'Small' WHEN cap < 240 THEN 'Mid' ELSE 'Large' END AS hall_size
+FROM t
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from marquee.functions.draws import seeded_uniform
@@ -168,3 +170,11 @@ def test_fact_identical_at_any_parallelism(spark):
         assert _same(a, b)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+@pytest.mark.parametrize("name", ["generate_showing_dimension", "generate_promotion_dimension",
+                                  "generate_cinema_dimension"])
+def test_simple_generators_match_sql(spark, sf01, name):
+    from marquee import jobs
+    sql = getattr(g, name.upper() + "_SQL")
+    assert_matches_sql(getattr(jobs, name)(spark, sf01), sf01, sql)
