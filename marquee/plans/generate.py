@@ -326,3 +326,55 @@ SELECT id + 1 AS cinema_key, id + 1 AS cinema_id, 'Cinema ' || CAST(id + 1 AS VA
   CASE WHEN cap < 140 THEN 'Small' WHEN cap < 240 THEN 'Mid' ELSE 'Large' END AS hall_size
 FROM t
 """
+
+
+def _person_sql(prefix: str) -> str:
+    """The SQL of ``person_name``; ``prefix`` is a SQL string expression."""
+    def u(tag: str) -> str:
+        stream = f"{prefix} || '{tag}'"
+        return (f"((CAST(('0x' || substr(md5('42:' || {stream} || ':' || CAST(id AS VARCHAR)), 1, 8))"
+                f" AS UBIGINT) + 0.5) / 4294967296.0)")
+
+    def pick(values: list, tag: str) -> str:
+        items = ", ".join(repr(v) for v in values)
+        return f"[{items}][CAST(floor({u(tag)} * {len(values)}) AS INTEGER) + 1]"
+
+    first = f"({pick(ONSETS, '_fo')} || {pick(ENDINGS, '_fe')})"
+    last = f"({pick(ONSETS, '_lo')} || lower({pick(ENDINGS, '_le')}) || {pick(FAMILY_ENDINGS, '_lf')})"
+    return f"({first} || ' ' || {last})"
+
+
+GENERATE_CUSTOMER_DIMENSION_SQL = f"""
+WITH t AS (
+  SELECT range AS id,
+    DATE '1946-12-31' + CAST(floor({_u_sql('dob')} * (DATE '2011-12-31' - DATE '1946-12-31' + 1))
+                             AS INTEGER) AS dob
+  FROM range((SELECT count(*) FROM customer_dt)))
+SELECT id + 1 AS customer_key, id + 1 AS customer_id, {_person_sql("'name'")} AS name, dob,
+  CAST({_int_sql('addr_no', 1, 99999)} AS VARCHAR) || ' ' || {_word_sql('addr_street')} || ' '
+    || {_pick_sql(STREET_SUFFIXES, 'addr_sfx')} || ', ' || {_word_sql('addr_town')} || ', '
+    || {_pick_sql(STATE_CODES, 'addr_state')} || ' '
+    || lpad(CAST({_int_sql('addr_zip', 501, 99950)} AS VARCHAR), 5, '0') AS address,
+  CASE WHEN {_u_sql('gender')} < 0.5 THEN 'M' ELSE 'F' END AS gender,
+  CASE WHEN floor((DATE '2026-12-31' - dob) / 365) <= 20 THEN '0-20'
+       WHEN floor((DATE '2026-12-31' - dob) / 365) <= 30 THEN '21-30'
+       WHEN floor((DATE '2026-12-31' - dob) / 365) <= 40 THEN '31-40'
+       WHEN floor((DATE '2026-12-31' - dob) / 365) <= 50 THEN '41-50' ELSE '51+' END AS age_group
+FROM t
+"""
+
+GENERATE_MOVIE_DIMENSION_SQL = f"""
+WITH t AS (SELECT range AS id, {_int_sql('cast_size', 2, 6)} AS k
+           FROM range((SELECT count(*) FROM movie_dt)))
+SELECT id + 1 AS movie_key, id + 1 AS movie_id,
+  DATE '2000-01-01' + CAST(floor({_u_sql('release')} * (DATE '2026-12-31' - DATE '2000-01-01' + 1))
+                           AS INTEGER) AS release_date,
+  {_pick_sql(LANGUAGES, 'language')} AS language, {_pick_sql(STARS, 'star')} AS star,
+  array_to_string(list_transform(range(1, k + 1),
+      lambda i: {_person_sql("'cast' || CAST(i AS VARCHAR)")}), ', ') AS movie_cast,
+  {_pick_sql(COUNTRIES, 'country')} AS country,
+  {_word_sql('title1')} || ' ' || {_word_sql('title2')} AS title,
+  {_pick_sql(GENRES, 'genre')} AS genre,
+  'Director ' || CAST({_int_sql('director', 1, DIRECTOR_COUNT)} AS VARCHAR) AS director
+FROM t
+"""
