@@ -11,6 +11,7 @@ people.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -378,3 +379,42 @@ SELECT id + 1 AS movie_key, id + 1 AS movie_id,
   'Director ' || CAST({_int_sql('director', 1, DIRECTOR_COUNT)} AS VARCHAR) AS director
 FROM t
 """
+
+
+def _tickets_sql() -> str:
+    edges, total = [], 0.0
+    for w in TICKET_WEIGHTS[:-1]:
+        total += w
+        edges.append(total)
+    arms = " ".join(f"WHEN {_u_sql('tickets')} < {e!r} THEN {i + 1}" for i, e in enumerate(edges))
+    return f"CASE {arms} ELSE {len(TICKET_WEIGHTS)} END"
+
+
+def _sampled_key_sql(table: str, key: str, stream: str) -> str:
+    keys = f"(SELECT list(DISTINCT {key} ORDER BY {key}) FROM {table} WHERE {key} IS NOT NULL)"
+    return f"{keys}[CAST(floor({_u_sql(stream)} * len({keys})) AS INTEGER) + 1]"
+
+
+GENERATE_SALES_FACT_SQL = f"""
+WITH t AS (
+  SELECT range AS id, {_u_sql('online')} < 0.45 AS online, {_tickets_sql()} AS tickets,
+    least(greatest(exp(2.3 + 0.25 * sqrt(-2.0 * ln({_u_sql('price_a')}))
+                       * cos({2 * math.pi!r} * {_u_sql('price_b')})), 6.0), 30.0) AS unit
+  FROM range(10 * (SELECT count(*) FROM customer_dt)))
+SELECT {FIRST_TRANSACTION_ID} + id AS transaction_id, {_int_sql('date_key', 1, 4748)} AS date_key,
+  {_sampled_key_sql('customer_dt', 'customer_key', 'customer')} AS customer_key,
+  {_sampled_key_sql('movie_dt', 'movie_key', 'movie')} AS movie_key,
+  {_sampled_key_sql('cinema_dt', 'cinema_key', 'cinema')} AS cinema_key,
+  CASE WHEN {_u_sql('promoted')} < 0.35
+       THEN {_sampled_key_sql('promotion_dt', 'promotion_key', 'promotion')} END AS promotion_key,
+  {_sampled_key_sql('showing_dt', 'showing_key', 'showing')} AS showing_key,
+  CASE WHEN online THEN {_pick_sql(PAYMETHODS_ONLINE, 'pay_online')}
+       ELSE {_pick_sql(PAYMETHODS_OFFLINE, 'pay_offline')} END AS paymethod,
+  online AS is_online,
+  CASE WHEN online THEN {_pick_sql(BROWSERS, 'browser')} END AS browser,
+  CAST(tickets AS INTEGER) AS tickets_sold,
+  CAST(round_even(unit * tickets, 2) AS DECIMAL(12,2)) AS total_price,
+  CAST(year(DATE '2013-12-31' + CAST({_int_sql('date_key', 1, 4748)} AS INTEGER)) AS INTEGER)
+    AS sale_year
+FROM t
+"""

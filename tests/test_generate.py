@@ -174,7 +174,7 @@ def test_fact_identical_at_any_parallelism(spark):
 
 @pytest.mark.parametrize("name", ["generate_showing_dimension", "generate_promotion_dimension",
                                   "generate_cinema_dimension", "generate_customer_dimension",
-                                  "generate_movie_dimension"])
+                                  "generate_movie_dimension", "generate_sales_fact"])
 def test_simple_generators_match_sql(spark, sf01, name):
     from marquee import jobs
     sql = getattr(g, name.upper() + "_SQL")
