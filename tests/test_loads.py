@@ -178,3 +178,26 @@ def test_reports_on_a_warehouse_prune_sale_year(spark, sf001, scratch):
     deduped = Star(transaction_ft=quality.dedupe_transactions(raw), cinema_dt=raw.cinema)
     want = reports.cinema_sales_rank(deduped, year=2018).collect()
     assert df.collect() == want
+
+
+def test_report_runner_replaces_output_and_keeps_order(spark, sf01, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from marquee.plans import reports
+    star = read_star(spark, sf01)
+    out = f"{scratch}/reports"
+    first = {r.report: r.row_count for r in batch.run_all_reports(star, out).collect()}
+    second = {r.report: r.row_count for r in batch.run_all_reports(star, out).collect()}
+    assert first == second and set(first) == set(reports.REPORTS)
+    for name, n in second.items():
+        assert spark.read.parquet(f"{out}/{name}").count() == n
+    # Part files read in name order give the report's own order.
+    files = sorted(glob.glob(f"{out}/cinema_sales_rank/part-*.parquet"))
+    rows = []
+    for f in files:
+        rows += pq.read_table(f).to_pylist()
+    keys = [(r["city"], r["cinema_rank"], r["cinema_name"]) for r in rows]
+    assert keys == sorted(keys)
+    assert len(rows) == second["cinema_sales_rank"]
