@@ -121,8 +121,11 @@ def dedupe_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedupe_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each customer key with the canonical key of its natural key."""
-    return quality.dedupe_customer_dimension(read_star(spark, source_dir))
+    """Each customer key with the canonical key of its natural key; writes the
+    deduplicated dimension and the re-pointed fact to a new folder."""
+    star = read_star(spark, source_dir)
+    quality.write_customer_repair(star, run_folder(spark, "customer-repair"))
+    return quality.dedupe_customer_dimension(star)
 
 
 def fact_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,8 +149,11 @@ def fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The first warehouse rule each raw sale breaks, or null."""
-    return quality.validate_fact_rows(read_star(spark, source_dir))
+    """The first warehouse rule each raw sale breaks, or null; writes the clean
+    and the quarantined rows to a new folder."""
+    star = read_star(spark, source_dir)
+    quality.write_rule_split(star, run_folder(spark, "rule-split"))
+    return quality.validate_fact_rows(star)
 
 
 def fact_quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:

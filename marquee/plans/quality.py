@@ -391,3 +391,21 @@ FROM ({VALIDATE_FACT_ROWS_SQL.replace("SELECT f.transaction_id, f.loaded_at,",
 WHERE reason IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def write_rule_split(star: Star, folder: str) -> None:
+    """Writes the rows passing every rule to ``<folder>/clean`` and the others,
+    with their reason, to ``<folder>/quarantine``."""
+    clean, quarantined = split_by_rules(star)
+    clean.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/clean")
+    quarantined.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/quarantine")
+
+
+def write_customer_repair(star: Star, folder: str) -> None:
+    """Writes the customer dimension without duplicate natural keys to
+    ``<folder>/customer_dt`` and the fact with canonical customer keys to
+    ``<folder>/transaction_ft``."""
+    root = folder.rstrip("/")
+    canonical_customers(star.customer).write.mode("overwrite").parquet(f"{root}/customer_dt")
+    repoint_fact_customers(star.fact, star.customer).write.mode("overwrite").parquet(
+        f"{root}/transaction_ft")

@@ -32,3 +32,19 @@ def test_canonical_customers_and_repointed_fact(spark):
     flags = {r.customer_key: (r.canonical_key, r.is_duplicate) for r in
              quality.dedupe_customer_dimension(Star(customer_dt=customers)).collect()}
     assert flags == {1: (1, False), 7: (1, True), 3: (3, False), 9: (9, False)}
+
+
+def test_repair_writes(spark, odd, scratch):
+    star = read_star(spark, odd)
+    quality.write_rule_split(star, f"{scratch}/split")
+    quality.write_customer_repair(star, f"{scratch}/repair")
+    clean = spark.read.parquet(f"{scratch}/split/clean").count()
+    bad = spark.read.parquet(f"{scratch}/split/quarantine").count()
+    assert clean + bad == star.fact.count()
+    customers = spark.read.parquet(f"{scratch}/repair/customer_dt")
+    assert customers.count() == customers.select("customer_id").distinct().count()
+    fact = spark.read.parquet(f"{scratch}/repair/transaction_ft")
+    assert fact.count() == star.fact.count()
+    dup_keys = (quality.dedupe_customer_dimension(star).where("is_duplicate")
+                .select("customer_key"))
+    assert fact.join(dup_keys, "customer_key").count() == 0
