@@ -21,6 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     An empty edge table gives an empty result; loops and repeated edges are
     harmless. Only one count per round reaches the driver.
     """
+    edges = cut(edges)
     # xxhash64 of one long is a bijection, so hashed ids are still unique.
     open_edges = cut(edges.where("u <> v").select(
         F.xxhash64("u").alias("u"), F.xxhash64("v").alias("v")).distinct())
