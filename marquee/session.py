@@ -8,10 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "marquee",
+def build_session(master: str | None = None, app: str = "marquee",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
+    Without ``master``, Spark's own setting holds: the cluster that
+    ``spark-submit`` names, or else all local cores.
+
     Adaptive execution re-plans joins and coalesces partitions from runtime
     sizes and splits skewed join partitions; the UI stays off for batch runs.
     On a cluster, size ``spark.sql.shuffle.partitions`` to the data (about
@@ -20,7 +23,7 @@ def build_session(master: str = "local[*]", app: str = "marquee",
     via ``**``), applied before the session starts.
     """
     builder = (
-        SparkSession.builder.master(master).appName(app)
+        SparkSession.builder.appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
@@ -28,6 +31,8 @@ def build_session(master: str = "local[*]", app: str = "marquee",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master is not None:
+        builder = builder.master(master)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
