@@ -173,17 +173,10 @@ def merge_text_export(spark: SparkSession, lines: DataFrame, fact_dir: str,
     """
     good, bad = split_lines(lines)
     bad.write.mode("overwrite").parquet(quarantine_dir)
-    existing = []
+    from marquee.sources.warehouse import stored_ids
+    known = stored_ids(spark, fact_dir)
     if base_fact is not None:
-        existing.append(base_fact.select("transaction_id"))
-    from marquee.session import exists
-    if exists(spark, fact_dir):
-        existing.append(spark.read.parquet(fact_dir).select("transaction_id"))
-    known = existing[0] if existing else None
-    for extra in existing[1:]:
-        known = known.unionByName(extra)
-    if known is None:
-        known = spark.createDataFrame([], "transaction_id bigint")
+        known = known.unionByName(base_fact.select("transaction_id"))
     new_sales(good, known).write.mode("overwrite").parquet(staging_dir)
     staged = spark.read.parquet(staging_dir)
     staged.write.mode("append").partitionBy("sale_year").parquet(fact_dir)

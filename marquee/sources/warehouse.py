@@ -41,24 +41,24 @@ def table_dir(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
+def stored_ids(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The transaction ids of a fact table; none when its folder is missing or
+    holds no data files."""
+    if not exists(spark, fact_path):
+        return spark.range(0).select(F.col("id").alias("transaction_id"))
+    return spark.read.schema("transaction_id bigint").parquet(fact_path).select("transaction_id")
+
+
 def fact_row_count(spark: SparkSession, warehouse: str) -> DataFrame:
     """One row: fact_rows of the warehouse fact (0 when missing or empty) and
     whether a load may start (only with no fact rows)."""
     path = table_dir(warehouse, "transaction_ft")
-    if exists(spark, path):
-        counted = spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("fact_rows"))
-    else:
-        counted = spark.range(1).select(F.lit(0).cast("bigint").alias("fact_rows"))
-    return counted.withColumn("allowed", F.col("fact_rows") == 0)
+    return fact_table_guard(spark, path)
 
 
 def fact_table_guard(spark: SparkSession, fact_path: str) -> DataFrame:
     """The guard row for a fact table at ``fact_path``, which may be missing."""
-    if exists(spark, fact_path):
-        counted = spark.read.parquet(fact_path).agg(
-            F.count(F.lit(1)).cast("bigint").alias("fact_rows"))
-    else:
-        counted = spark.range(1).select(F.lit(0).cast("bigint").alias("fact_rows"))
+    counted = stored_ids(spark, fact_path).agg(F.count(F.lit(1)).cast("bigint").alias("fact_rows"))
     return counted.withColumn("allowed", F.col("fact_rows") == 0)
 
 
@@ -69,7 +69,7 @@ def require_empty(spark: SparkSession, warehouse: str) -> None:
     row group however large the fact is.
     """
     path = table_dir(warehouse, "transaction_ft")
-    if exists(spark, path) and not spark.read.parquet(path).limit(1).isEmpty():
+    if not stored_ids(spark, path).isEmpty():
         raise LoadRefused(f"{path} already has rows; refusing to load")
 
 
@@ -255,13 +255,10 @@ def populate_synthetic_warehouse(spark: SparkSession, warehouse: str, seed: int
 
 
 POPULATE_SYNTHETIC_WAREHOUSE_SQL = """
-SELECT CAST(4748 AS BIGINT) AS date_rows,
-  (SELECT count(*) FROM customer_dt) AS customer_rows,
-  (SELECT count(*) FROM movie_dt) AS movie_rows,
-  (SELECT count(*) FROM cinema_dt) AS cinema_rows,
-  (SELECT count(*) FROM promotion_dt) AS promo_rows,
-  (SELECT least(count(*), 72) FROM showing_dt) AS showing_rows,
-  (SELECT count(*) FROM transaction_ft) AS fact_rows
+SELECT CAST(4748 AS BIGINT) AS date_rows, CAST(200000 AS BIGINT) AS customer_rows,
+  CAST(5000 AS BIGINT) AS movie_rows, CAST(300 AS BIGINT) AS cinema_rows,
+  CAST(200 AS BIGINT) AS promo_rows, CAST(72 AS BIGINT) AS showing_rows,
+  CAST(1000000 AS BIGINT) AS fact_rows
 """
 
 

@@ -31,6 +31,7 @@ from marquee.plans.quality import FACT_FIELDS
 from marquee.schema import MONEY_SUM
 from marquee.session import exists
 from marquee.sources import text_export
+from marquee.sources.warehouse import stored_ids
 
 ON_TIME_MICROS = 48 * 3_600_000_000
 
@@ -41,17 +42,8 @@ def _sales(stream: DataFrame) -> DataFrame:
 
 
 def _known_ids(spark: SparkSession, fact_dir: str, base: DataFrame | None) -> DataFrame:
-    parts = []
-    if base is not None:
-        parts.append(base.select("transaction_id"))
-    if exists(spark, fact_dir):
-        parts.append(spark.read.parquet(fact_dir).select("transaction_id"))
-    if not parts:
-        return spark.createDataFrame([], "transaction_id bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stored = stored_ids(spark, fact_dir)
+    return stored if base is None else stored.unionByName(base.select("transaction_id"))
 
 
 def ingest_transactions(stream: DataFrame, fact_dir: str, checkpoint: str,

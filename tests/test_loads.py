@@ -201,3 +201,22 @@ def test_report_runner_replaces_output_and_keeps_order(spark, sf01, scratch):
     keys = [(r["city"], r["cinema_rank"], r["cinema_name"]) for r in rows]
     assert keys == sorted(keys)
     assert len(rows) == second["cinema_sales_rank"]
+
+
+def test_an_empty_fact_folder_may_be_loaded(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/transaction_ft")
+    assert warehouse.fact_row_count(spark, scratch).first().asDict() == {"fact_rows": 0, "allowed": True}
+    warehouse.require_empty(spark, scratch)
+
+
+def test_merging_nothing_new_twice(spark, sf01, scratch):
+    from marquee.sources import text_export
+    from marquee.sources.star import read_star
+    star = read_star(spark, sf01)
+    lines = star.text_lines.limit(200)
+    everything = text_export.parse_fact_text_lines(lines)
+    for _ in range(2):
+        added = text_export.merge_text_export(
+            spark, lines, f"{scratch}/fact", f"{scratch}/bad", f"{scratch}/staging", base_fact=everything)
+        assert added.count() == 0
