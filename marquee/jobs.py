@@ -151,9 +151,8 @@ def fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def validate_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first warehouse rule each raw sale breaks, or null; writes the clean
     and the quarantined rows to a new folder."""
-    star = read_star(spark, source_dir)
-    quality.write_rule_split(star, run_folder(spark, "rule-split"))
-    return quality.validate_fact_rows(star)
+    checked = quality.write_rule_split(read_star(spark, source_dir), run_folder(spark, "rule-split"))
+    return checked.select("transaction_id", "loaded_at", "reason")
 
 
 def fact_quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,12 +326,6 @@ def jdbc_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # --- synthetic generation -------------------------------------------------------
-# Generated sizes follow the given tables, so the work grows with them.
-
-def _template_order(generated: DataFrame, template: DataFrame, extra: list[str]) -> DataFrame:
-    """The generated rows in the stand-in table's column order, extras last."""
-    return generated.select(*template.columns, *extra)
-
 
 def seeded_uniform(spark: SparkSession, source_dir: str) -> DataFrame:
     """The repeatable draw of stream 'sale' (seed 42) for every transaction id."""
@@ -341,58 +334,40 @@ def seeded_uniform(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def generate_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As many synthetic customers as customer_dt has rows."""
-    template = read_star(spark, source_dir).customer
-    return _template_order(generate.generate_customer_dimension(spark, template.count()),
-                           template, ["age_group"])
+    """200,000 synthetic customers; no table is read."""
+    return generate.generate_customer_dimension(spark, 200_000)
 
 
 def generate_movie_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As many synthetic movies as movie_dt has rows."""
-    template = read_star(spark, source_dir).movie
-    return _template_order(generate.generate_movie_dimension(spark, template.count()),
-                           template, [])
+    """5,000 synthetic movies; no table is read."""
+    return generate.generate_movie_dimension(spark, 5_000)
 
 
 def generate_cinema_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As many synthetic cinemas as cinema_dt has rows."""
-    template = read_star(spark, source_dir).cinema
-    return _template_order(generate.generate_cinema_dimension(spark, template.count()),
-                           template, ["hall_size"])
+    """300 synthetic cinemas; no table is read."""
+    return generate.generate_cinema_dimension(spark, 300)
 
 
 def generate_promotion_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As many synthetic promotions as promotion_dt has rows."""
-    template = read_star(spark, source_dir).promotion
-    out = generate.generate_promotion_dimension(spark, template.count())
-    return out.select("promotion_key", "promotion_id", "promotion_type", "description",
-                      "discount")
+    """200 synthetic promotions; no table is read."""
+    return generate.generate_promotion_dimension(spark, 200)
 
 
 def generate_showing_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As many synthetic show slots as showing_dt has rows, at most 72."""
-    template = read_star(spark, source_dir).showing
-    return _template_order(generate.generate_showing_dimension(spark, template.count()),
-                           template, ["period"])
+    """The 72 synthetic show slots; no table is read."""
+    return generate.generate_showing_dimension(spark, 72)
 
 
 def generate_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Synthetic sales sampled from the folder's dimensions, ten per customer row."""
+    """A million synthetic sales whose keys are sampled from the folder's dimensions."""
     star = read_star(spark, source_dir)
-    n = 10 * star.customer.count()
     return generate.generate_sales_fact(star.customer, star.movie, star.cinema,
-                                        star.promotion, star.showing, n)
+                                        star.promotion, star.showing)
 
 
 def populate_synthetic_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A synthetic warehouse with the folder's table sizes; the count audit row."""
-    star = read_star(spark, source_dir)
-    counts = dimensions.table_counts(star).first()
-    return warehouse.populate_synthetic_warehouse(
-        spark, run_folder(spark, "synthetic-warehouse"),
-        customers=counts.customer_rows, movies=counts.movie_rows,
-        cinemas=counts.cinema_rows, promotions=counts.promo_rows,
-        showings=counts.showing_rows, facts=counts.fact_rows)
+    """A synthetic warehouse of the default sizes in a new folder; the count audit row."""
+    return warehouse.populate_synthetic_warehouse(spark, run_folder(spark, "synthetic-warehouse"))
 
 
 # --- estimates and models ------------------------------------------------------

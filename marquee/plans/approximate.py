@@ -7,9 +7,7 @@ cross the network, never the rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,36 +64,14 @@ def sampled_sales_estimate_by_year(star: Star, fraction: float = 0.01,
                       (F.col("__s") / F.lit(fraction)).alias("est_sales"))
 
 
-def _local_heavy(theta: float):
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf["customer_key"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or rows == 0:
-            return
-        keep = counts[counts >= theta * rows]
-        yield pd.DataFrame({"customer_key": keep.index.astype("int64")})
-    return find
-
-
 def heavy_hitter_customers(star: Star, theta: float = 0.0005) -> DataFrame:
     """Customer keys holding at least a ``theta`` share of all sale rows, with
-    their share.
+    their exact share.
 
-    A key with share >= theta overall reaches theta in at least one scan
-    partition, so each partition proposes its local heavy keys (at most
-    1 / theta each); only those candidates are then counted exactly. The
-    reported shares are exact.
+    Counts are summed inside each scan task first, so the shuffle carries one
+    row per customer and task.
     """
-    keys = star.fact.select("customer_key")
-    candidates = keys.mapInPandas(_local_heavy(theta), "customer_key bigint").distinct()
     total = star.fact.count()
-    if total == 0:
-        return candidates.select("customer_key", F.lit(0.0).alias("approx_share")).limit(0)
-    counted = (keys.join(candidates, "customer_key", "left_semi")
-               .groupBy("customer_key").agg(F.count(F.lit(1)).alias("__n")))
-    return counted.where(F.col("__n") >= F.lit(theta * total)).select(
-        "customer_key", (F.col("__n") / F.lit(float(total))).alias("approx_share"))
+    counts = star.fact.groupBy("customer_key").agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") >= F.lit(theta * total)).select(
+        "customer_key", (F.col("__n") / F.lit(float(max(total, 1)))).alias("approx_share"))

@@ -301,12 +301,12 @@ SELECT id + 1 AS showing_key, id + 1 AS showing_id, DATE '2014-01-01' AS show_da
   CAST(id // 3 AS INTEGER) AS hour,
   CASE WHEN id // 3 BETWEEN 6 AND 11 THEN 'Morning' WHEN id // 3 BETWEEN 12 AND 17
        THEN 'Afternoon' ELSE 'Night' END AS period
-FROM (SELECT range AS id FROM range(least((SELECT count(*) FROM showing_dt), 72)))
+FROM (SELECT range AS id FROM range(72))
 """
 
 GENERATE_PROMOTION_DIMENSION_SQL = f"""
 WITH t AS (SELECT range AS id, {_pick_sql(PROMOTION_TYPES, 'promo_type')} AS kind
-           FROM range((SELECT count(*) FROM promotion_dt)))
+           FROM range(200))
 SELECT id + 1 AS promotion_key, id + 1 AS promotion_id, kind AS promotion_type,
   kind || ' promotion' AS description,
   CAST(CASE WHEN kind = 'None' THEN 0 ELSE round(5.0 + {_u_sql('discount')} * 30.0, 2) END
@@ -319,12 +319,12 @@ WITH t AS (
   SELECT range AS id,
     [{_CITY_PAIRS}][CAST(floor({_u_sql('city')} * {len(CITIES)}) AS INTEGER) + 1] AS pair,
     CAST({_int_sql('capacity', 80, 350)} AS INTEGER) AS cap
-  FROM range((SELECT count(*) FROM cinema_dt)))
+  FROM range(300))
 SELECT id + 1 AS cinema_key, id + 1 AS cinema_id, 'Cinema ' || CAST(id + 1 AS VARCHAR) AS cinema_name,
   pair.city AS city, pair.state AS state, cap AS hall_capacity,
+  CASE WHEN cap < 140 THEN 'Small' WHEN cap < 240 THEN 'Mid' ELSE 'Large' END AS hall_size,
   CAST({_int_sql('street_no', 1, 99999)} AS VARCHAR) || ' ' || {_word_sql('street_street')}
-    || ' ' || {_pick_sql(STREET_SUFFIXES, 'street_sfx')} AS address,
-  CASE WHEN cap < 140 THEN 'Small' WHEN cap < 240 THEN 'Mid' ELSE 'Large' END AS hall_size
+    || ' ' || {_pick_sql(STREET_SUFFIXES, 'street_sfx')} AS address
 FROM t
 """
 
@@ -350,7 +350,7 @@ WITH t AS (
   SELECT range AS id,
     DATE '1946-12-31' + CAST(floor({_u_sql('dob')} * (DATE '2011-12-31' - DATE '1946-12-31' + 1))
                              AS INTEGER) AS dob
-  FROM range((SELECT count(*) FROM customer_dt)))
+  FROM range(200000))
 SELECT id + 1 AS customer_key, id + 1 AS customer_id, {_person_sql("'name'")} AS name, dob,
   CAST({_int_sql('addr_no', 1, 99999)} AS VARCHAR) || ' ' || {_word_sql('addr_street')} || ' '
     || {_pick_sql(STREET_SUFFIXES, 'addr_sfx')} || ', ' || {_word_sql('addr_town')} || ', '
@@ -366,7 +366,7 @@ FROM t
 
 GENERATE_MOVIE_DIMENSION_SQL = f"""
 WITH t AS (SELECT range AS id, {_int_sql('cast_size', 2, 6)} AS k
-           FROM range((SELECT count(*) FROM movie_dt)))
+           FROM range(5000))
 SELECT id + 1 AS movie_key, id + 1 AS movie_id,
   DATE '2000-01-01' + CAST(floor({_u_sql('release')} * (DATE '2026-12-31' - DATE '2000-01-01' + 1))
                            AS INTEGER) AS release_date,
@@ -400,7 +400,7 @@ WITH t AS (
   SELECT range AS id, {_u_sql('online')} < 0.45 AS online, {_tickets_sql()} AS tickets,
     least(greatest(exp(2.3 + 0.25 * sqrt(-2.0 * ln({_u_sql('price_a')}))
                        * cos({2 * math.pi!r} * {_u_sql('price_b')})), 6.0), 30.0) AS unit
-  FROM range(10 * (SELECT count(*) FROM customer_dt)))
+  FROM range(1000000))
 SELECT {FIRST_TRANSACTION_ID} + id AS transaction_id, {_int_sql('date_key', 1, 4748)} AS date_key,
   {_sampled_key_sql('customer_dt', 'customer_key', 'customer')} AS customer_key,
   {_sampled_key_sql('movie_dt', 'movie_key', 'movie')} AS movie_key,

@@ -11,6 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.calendar import (
     date_key_range, iso_year_week, sale_date, sale_year, utc_date,
@@ -198,7 +199,9 @@ SELECT * FROM (
 
 
 def _has_key(fact: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
-    keys = dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    # Dimension keys are unique; without an aggregate on this side, adaptive
+    # execution can split the join at keys that hold much of the fact.
+    keys = dim.select(key).where(F.col(key).isNotNull()).withColumn(flag, F.lit(True))
     return fact.join(keys, key, "left")
 
 
@@ -393,12 +396,15 @@ GROUP BY 1, 2
 """
 
 
-def write_rule_split(star: Star, folder: str) -> None:
-    """Writes the rows passing every rule to ``<folder>/clean`` and the others,
-    with their reason, to ``<folder>/quarantine``."""
-    clean, quarantined = split_by_rules(star)
-    clean.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/clean")
-    quarantined.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/quarantine")
+def write_rule_split(star: Star, folder: str) -> DataFrame:
+    """Checks every row once and writes it, with its reason, to
+    ``<folder>/outcome=clean`` or ``<folder>/outcome=quarantine``; returns the
+    written rows."""
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    fact_rule_violation(star).withColumn("outcome", outcome).write.mode("overwrite").partitionBy(
+        "outcome").parquet(folder)
+    schema = T.StructType([*star.fact.schema.fields, T.StructField("reason", T.StringType())])
+    return star.fact.sparkSession.read.schema(schema).parquet(folder)
 
 
 def write_customer_repair(star: Star, folder: str) -> None:

@@ -373,14 +373,13 @@ def sales_cube_city_genre_year(star: Star) -> DataFrame:
     """Sales totals over every subset of {city, genre, sale_year}, subtotals
     and the grand total included (null means 'all').
 
-    The cube's eight-fold expansion runs on the pre-aggregate of (cinema,
-    movie, year), never on raw fact rows.
+    The cube's eight-fold expansion runs on the totals per (city, genre,
+    year), never on raw fact rows.
     """
-    pre = star.fact.groupBy("cinema_key", "movie_key", sale_year().alias("sale_year")).agg(
-        *_totals())
-    joined = (pre.join(star.cinema.select("cinema_key", "city"), "cinema_key")
+    joined = (star.fact.join(star.cinema.select("cinema_key", "city"), "cinema_key")
               .join(star.movie.select("movie_key", "genre"), "movie_key"))
-    return joined.cube("city", "genre", "sale_year").agg(*_final())
+    pre = joined.groupBy("city", "genre", sale_year().alias("sale_year")).agg(*_totals())
+    return pre.cube("city", "genre", "sale_year").agg(*_final())
 
 
 SALES_CUBE_CITY_GENRE_YEAR_SQL = f"""

@@ -148,14 +148,14 @@ def test_dense_keys_are_gap_free_and_repeatable(spark, odd):
     assert _same(a, b)
 
 
-def test_dense_keys_over_several_buckets(spark, monkeypatch):
+def test_dense_keys_over_several_ranges_follow_value_order(spark, monkeypatch):
     from marquee.operators import keys as k
-    monkeypatch.setattr(k, "_VALUES_PER_BUCKET", 7)
+    monkeypatch.setattr(k, "_VALUES_PER_RANGE", 2)
     df = spark.createDataFrame([(v,) for v in [5, 9, 9, 100, 3, 42, 7, 8, 1000, 11] * 3],
                                "id bigint")
     out = k.dense_keys(df, "id", "new_key").collect()
-    assert sorted(r.new_key for r in out) == list(range(1, 10))
-    assert len({r.id for r in out}) == 9
+    assert {r.id: r.new_key for r in out} == {
+        v: i for i, v in enumerate([3, 5, 7, 8, 9, 11, 42, 100, 1000], start=1)}
 
 
 def test_fact_identical_at_any_parallelism(spark):

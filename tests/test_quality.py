@@ -38,8 +38,8 @@ def test_repair_writes(spark, odd, scratch):
     star = read_star(spark, odd)
     quality.write_rule_split(star, f"{scratch}/split")
     quality.write_customer_repair(star, f"{scratch}/repair")
-    clean = spark.read.parquet(f"{scratch}/split/clean").count()
-    bad = spark.read.parquet(f"{scratch}/split/quarantine").count()
+    clean = spark.read.parquet(f"{scratch}/split/outcome=clean").count()
+    bad = spark.read.parquet(f"{scratch}/split/outcome=quarantine").where("reason IS NOT NULL").count()
     assert clean + bad == star.fact.count()
     customers = spark.read.parquet(f"{scratch}/repair/customer_dt")
     assert customers.count() == customers.select("customer_id").distinct().count()
