@@ -50,8 +50,13 @@ def test_year_filters_reach_the_scan(spark, sf01, name):
     assert "GreaterThanOrEqual(date_key," in plan and "LessThanOrEqual(date_key," in plan
 
 
-@pytest.mark.parametrize("name", ["cinema_sales_rank", "city_browser_rank",
-                                  "sales_cube_city_genre_year", "genre_rank_by_city"])
+def test_cube_expands_aggregated_rows(spark, sf01):
+    plan = _plan(jobs.sales_cube_city_genre_year(spark, sf01))
+    # Below (after, in the text) the expansion, sales are already summed per group.
+    assert "partial_sum" in plan[plan.index("Expand"):]
+
+
+@pytest.mark.parametrize("name", ["cinema_sales_rank", "city_browser_rank", "genre_rank_by_city"])
 def test_fact_is_reduced_before_dimension_joins(spark, sf01, name):
     plan = _plan(getattr(jobs, name)(spark, sf01))
     join_at = min(plan.find("BroadcastHashJoin") if "BroadcastHashJoin" in plan else 10 ** 9,
