@@ -44,15 +44,30 @@ PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?[0-9]+| ?(?:[^\s\w]|_
 #: Any other character: its class may differ between libraries, or it is a digit sign.
 UNUSUAL = re.compile("[^\\t\\n\\r -~¡-±´-¸º»¿-ɏ‐-‧€]")
 #: Pieces whose ids a Python worker keeps, about 100 MB.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 500_000
 
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: Byte-level BPE writes visible bytes as they are and the others from U+0100 on.
 BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
+class _PieceIds(dict):
+    """Ids of pieces, worked out by the model when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenize = tokenizer.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        symbols = piece.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        ids = array("I", [t.id for t in self.tokenize(symbols)]).tobytes()
+        if len(self) < KEPT_PIECES:
+            self[piece] = ids
+        return ids
+
+
 class PieceEncoder:
-    """Encodes texts with a ``tokenizers`` file, each distinct piece once.
+    """Encodes texts with a ``tokenizers`` file, recurring pieces only once.
 
     The tokenizer splits a text into pieces and encodes them one by one. Most
     pieces recur, so their ids are kept. Texts with unusual characters or
@@ -62,49 +77,13 @@ class PieceEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.kept: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _new_pieces(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of pieces; words go straight to the model in its byte symbols."""
-        words = [p for p in pieces if len(p) > 1 and p[0] == " " and p[1].isalpha()]
-        others = [p for p in pieces if not (len(p) > 1 and p[0] == " " and p[1].isalpha())]
-        out = dict(zip(others, self._encode(others)))
-        tokenize = self.tokenizer.model.tokenize
-        for word in words:
-            symbols = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-            out[word] = array("I", [t.id for t in tokenize(symbols)]).tobytes()
-        return out
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        whole = [bool(UNUSUAL.search(t)) or any(s in t for s in self.special) for t in texts]
-        pieces = [[] if w else PIECE.findall(t) for t, w in zip(texts, whole)]
-        known = self.kept
-        new = {p for one in pieces for p in one if p not in known}
-        if new:
-            found = self._new_pieces(list(new))
-            if len(known) < KEPT_PIECES:
-                known.update(found)
-            else:
-                known = _Both(known, found)
-        direct = iter(self._encode([t for t, w in zip(texts, whole) if w]))
-        return [next(direct) if w else b"".join(map(known.__getitem__, p))
-                for w, p in zip(whole, pieces)]
-
-
-class _Both(dict):
-    """Looks up kept pieces first, then those of the present batch."""
-
-    def __init__(self, kept: dict[str, bytes], new: dict[str, bytes]):
-        super().__init__(new)
-        self.kept = kept
-
-    def __getitem__(self, piece: str) -> bytes:
-        return self.kept.get(piece) or super().__getitem__(piece)
+        self.piece_ids = _PieceIds(self.tokenizer).__getitem__
+
+    def __call__(self, text: str) -> bytes:
+        """Little-endian unsigned 32-bit ids of a text."""
+        if UNUSUAL.search(text) or any(s in text for s in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.piece_ids, PIECE.findall(text)))
 
 
 @lru_cache(maxsize=1)
@@ -202,16 +181,15 @@ def _write_blocks(tokenizer_path: str, end_id: int):
                 "words": pa.array([words.astype("<u8").tobytes()], pa.binary())})
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                for doc, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text").to_pylist())):
-                    docs.append(doc)
-                    held.append(ids + end)
-                    lengths.append(len(ids) // 4 + 1)
-                    if sum(lengths) >= BLOCK_IDS:
-                        yield block()
-                        first += sum(lengths)
-                        docs, lengths, held = [], [], []
+            for doc, text in zip(batch.column("doc_id"), batch.column("text")):
+                ids = encode(text.as_py())
+                docs.append(doc.as_py())
+                held.append(ids + end)
+                lengths.append(len(ids) // 4 + 1)
+                if sum(lengths) >= BLOCK_IDS:
+                    yield block()
+                    first += sum(lengths)
+                    docs, lengths, held = [], [], []
         if docs:
             yield block()
 
