@@ -126,10 +126,13 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFram
     stretches = max(1, -(-n // STRETCH_ROWS))
     groups = max(1, -(-queries.count() // QUERY_ROWS))
     length = F.aggregate("vec", F.lit(0.0), lambda total, x: total + x * x)
-    sorted_ = (vectors.select("vec_id", "vec", length.alias("length"))
-               .repartitionByRange(stretches, F.desc("length"), "vec_id")
-               .select("vec_id", "vec", F.lit(False).alias("asks"), F.spark_partition_id().alias("stretch"),
-                       F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group")))
+    ranged = cut(vectors.select("vec_id", "vec", length.alias("length"))
+                 .repartitionByRange(stretches, F.desc("length"), "vec_id")
+                 .select("vec_id", "vec", F.spark_partition_id().alias("stretch")))
+    # Spark may have cut more or fewer stretches than asked for.
+    stretches = ranged.agg(F.coalesce(F.max("stretch"), F.lit(0))).first()[0] + 1
+    sorted_ = ranged.select("vec_id", "vec", F.lit(False).alias("asks"), "stretch",
+                            F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
     asked = queries.select(
         "vec_id", "vec", F.lit(True).alias("asks"),
         F.explode(F.sequence(F.lit(0), F.lit(stretches - 1))).alias("stretch"),
