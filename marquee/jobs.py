@@ -12,10 +12,13 @@ Run one from the command line with ``python -m marquee JOB SOURCE_DIR``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import (
-    approximate, batch, customers, dimensions, generate, models, quality, reports, sales,
+    approximate, batch, customers, detail, dimensions, generate, models, quality, reports, sales,
+    upkeep,
 )
 from marquee.schema import CINEMA_DT
 from marquee.session import run_folder
@@ -253,6 +256,23 @@ def sales_cube_city_genre_year(spark: SparkSession, source_dir: str) -> DataFram
     return sales.sales_cube_city_genre_year(read_star(spark, source_dir))
 
 
+def cast_member_sales_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People in the movies' casts ranked by their movies' sales."""
+    return sales.cast_member_sales_rank(read_star(spark, source_dir))
+
+
+def net_sales_after_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales with their linked refunds netted against them."""
+    return detail.net_sales_after_refunds(read_star(spark, source_dir))
+
+
+def wide_sales_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes every sale with its dimensions' attributes to a new folder; the rows written."""
+    path = run_folder(spark, "wide-sales")
+    detail.wide_sales_table(read_star(spark, source_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- customers ----------------------------------------------------------------
 
 
@@ -317,12 +337,35 @@ def load_fact_from_text_export(spark: SparkSession, source_dir: str) -> DataFram
         f"{root}/staging", base_fact=star.fact)
 
 
+def _new_database() -> str:
+    """The address of a new, empty database inside this process."""
+    return f"jdbc:derby:memory:marquee_{uuid.uuid4().hex[:12]};create=true"
+
+
+def relational_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads the warehouse tables into an embedded in-process database and runs the
+    eight reports on the tables read back; row counts of both."""
+    return upkeep.relational_warehouse(spark, read_star(spark, source_dir), _new_database())
+
+
+def update_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brings a new warehouse folder up to date: load, text export and reports."""
+    return upkeep.update_warehouse(spark, read_star(spark, source_dir), run_folder(spark, "warehouse"))
+
+
+def append_missing_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads a new warehouse and gives each sale key without a dimension row a
+    placeholder row; the appended keys."""
+    star, folder = read_star(spark, source_dir), run_folder(spark, "warehouse")
+    warehouse.load_warehouse(spark, star, folder)
+    return upkeep.append_missing_dimension_rows(star.fact, folder)
+
+
 def jdbc_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Appends cinema_dt to an embedded in-process database and reads it back."""
-    import uuid
-    url = f"jdbc:derby:memory:marquee_{uuid.uuid4().hex[:12]};create=true"
+    url = _new_database()
     cinemas = read_star(spark, source_dir).cinema.select(*CINEMA_DT.fieldNames())
-    return jdbc.jdbc_roundtrip(cinemas, url, "cinema_dt", key="cinema_key")
+    return jdbc.roundtrip(cinemas, url, "cinema_dt", "cinema_key")
 
 
 # --- synthetic generation -------------------------------------------------------

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.calendar import sale_year
+from marquee.functions.draws import seeded_uniform
 from marquee.sources.star import Star
 
 # HLL sketches with 2^14 buckets: relative standard error about 0.8%.
@@ -55,8 +56,12 @@ def sampled_sales_estimate_by_year(star: Star, fraction: float = 0.01,
                                    seed: int = 42) -> DataFrame:
     """Yearly transactions and sales estimated from a Bernoulli sample of the
     fact (each row independently with probability ``fraction``), scaled by
-    1 / fraction. The sample is drawn inside each scan task."""
-    sample = star.fact.sample(withReplacement=False, fraction=fraction, seed=seed)
+    1 / fraction.
+
+    Each row is drawn by its file and place in it, so the same files and seed
+    give the same sample however the scan is split."""
+    place = F.concat_ws(":", "_metadata.file_name", "_metadata.row_index")
+    sample = star.fact.where(seeded_uniform(place, "sample", seed) < fraction)
     out = sample.groupBy(sale_year().alias("sale_year")).agg(
         F.count(F.lit(1)).alias("__n"),
         F.sum(F.coalesce(F.col("total_price"), F.lit(0)).cast("double")).alias("__s"))

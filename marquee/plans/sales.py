@@ -410,3 +410,31 @@ s AS (
   FROM s JOIN w ON w.city = s.city AND w.rn = s.rn + 1)
 SELECT city, year_week, week_sales, smoothed FROM s
 """
+
+
+def cast_member_sales_rank(star: Star) -> DataFrame:
+    """People in the movies' casts, ranked by the sales of the movies they appear in.
+
+    Sales are summed per movie before the casts are listed, so a large cast
+    never multiplies sale rows. The ranking sees one row per person.
+    """
+    per_movie = star.fact.groupBy("movie_key").agg(
+        F.sum("tickets_sold").alias("tickets"), F.sum("total_price").alias("total_sales"))
+    names = F.array_distinct(F.transform(F.split("movie_cast", ","), lambda name: F.trim(name)))
+    members = star.movie.select("movie_key", F.explode(names).alias("cast_member")).where("cast_member <> ''")
+    totals = per_movie.join(members, "movie_key").groupBy("cast_member").agg(
+        F.count_distinct("movie_key").alias("movie_count"),
+        F.sum("tickets").cast("bigint").alias("tickets"),
+        F.sum("total_sales").cast(MONEY_SUM).alias("total_sales"))
+    return rank_within(totals, [], "total_sales", "sales_rank")
+
+
+CAST_MEMBER_SALES_RANK_SQL = """
+WITH c AS (SELECT DISTINCT movie_key, trim(name, ' ') AS cast_member
+           FROM (SELECT movie_key, unnest(string_split(movie_cast, ',')) AS name FROM movie_dt)
+           WHERE trim(name, ' ') <> ''),
+t AS (SELECT cast_member, count(DISTINCT movie_key) AS movie_count,
+             CAST(sum(tickets_sold) AS BIGINT) AS tickets, CAST(sum(total_price) AS DECIMAL(22,2)) AS total_sales
+      FROM transaction_ft JOIN c USING (movie_key) GROUP BY 1)
+SELECT *, CAST(rank() OVER (ORDER BY total_sales DESC NULLS FIRST) AS BIGINT) AS sales_rank FROM t
+"""

@@ -138,6 +138,11 @@ FACT_TEXT_LINES = _struct(
     ("line", T.StringType()),
 )
 
+REFUND_LINKS = _struct(
+    ("refund_transaction_id", T.LongType()),
+    ("original_transaction_id", T.LongType()),
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "transaction_ft": TRANSACTION_FT,
     "customer_dt": CUSTOMER_DT,
@@ -146,6 +151,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "promotion_dt": PROMOTION_DT,
     "showing_dt": SHOWING_DT,
     "fact_text_lines": FACT_TEXT_LINES,
+    "refund_links": REFUND_LINKS,
 }
 
 # The twelve columns of a parsed export line, with their types.

@@ -70,11 +70,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """A path without a ``file:`` scheme, for local file-system checks."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -83,13 +78,4 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Recursively deletes a folder this job created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
-__all__ = ["build_session", "shared_dir", "run_folder", "exists", "delete_own", "local_path"]
+__all__ = ["build_session", "shared_dir", "run_folder", "exists"]

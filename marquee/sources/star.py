@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Star:
-    """The sales fact, five dimensions and the raw text export of one folder.
+    """The sales fact, five dimensions, refund links and raw text export of one folder.
 
     Built either from a folder (``read_star``) or from DataFrames directly,
     which is how tests hand in small hand-made tables.
@@ -73,6 +73,10 @@ class Star:
     def text_lines(self) -> DataFrame:
         return self._get("fact_text_lines")
 
+    @cached_property
+    def refund_links(self) -> DataFrame:
+        return self._get("refund_links")
+
 
 def read_star(spark: SparkSession, folder: str) -> Star:
     """The raw star stored as Parquet tables in one folder."""

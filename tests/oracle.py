@@ -9,7 +9,7 @@ import math
 import duckdb
 
 STAR_TABLES = ["transaction_ft", "customer_dt", "movie_dt", "cinema_dt", "promotion_dt",
-               "showing_dt", "fact_text_lines"]
+               "showing_dt", "fact_text_lines", "refund_links"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
