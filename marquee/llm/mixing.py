@@ -9,7 +9,9 @@ These draws are not independent. Documents are paired, and probability mass
 moves at random from one to the other, weighted by size, until one of the two
 is certain to be taken or left. The source's expected total never changes. The
 documents of a source are dealt into small groups that each end with one open
-document; these are dealt into groups again, until one is left per source.
+document; these are dealt into groups again, until one is left per source. It is
+taken or left, whichever is nearer, and decisions of the last group are reversed
+where that brings the source's total nearer to its target.
 Draws are hashes of the two ids, so a rerun decides alike.
 
 All of it is DataFrame expressions; no Python runs on the executors.
@@ -125,6 +127,27 @@ def _round_groups(items: DataFrame) -> DataFrame:
     return cut(listed.select("source", "n", folded.alias("f")).select("source", "n", "f.open", "f.done"))
 
 
+def _closed(open_: Column, done: Column) -> Column:
+    """The decided documents of a source's last group, with the open one among them.
+
+    Rounding the open document misses the target by up to half its size. Every
+    decision whose reversal makes up for some of that is reversed.
+    """
+    taken = F.round(open_["p"])
+    start = F.struct(((taken - open_["p"]) * open_["size"]).alias("excess"),
+                     F.array(_item(open_, taken)).alias("done"))
+
+    def settle(state: Column, item: Column) -> Column:
+        change = F.when(item["p"] == 0, item["size"]).otherwise(-item["size"]).cast("double")
+        better = F.abs(state["excess"] + change) < F.abs(state["excess"])
+        return F.struct(
+            F.when(better, state["excess"] + change).otherwise(state["excess"]).alias("excess"),
+            F.concat(state["done"], F.array(
+                _item(item, F.when(better, 1 - item["p"]).otherwise(item["p"])))).alias("done"))
+
+    return F.aggregate(done, start, settle)["done"]
+
+
 def copies_to_take(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """(doc_id, size, source_size, target, copies) for every row (doc_id, source, size)."""
     # Sources are renamed so that null sources also meet their target.
@@ -138,9 +161,8 @@ def copies_to_take(sized: DataFrame, targets: DataFrame) -> DataFrame:
     while True:
         groups = _round_groups(items)
         last = F.col("n") == 1
-        # A source's last open document goes to the nearer side.
-        ends = F.when(last, F.array(_item(F.col("open"), F.round("open.p")))).otherwise(F.slice("done", 1, 0))
-        decided.append(groups.select("source", F.explode(F.concat("done", ends)).alias("d"))
+        ends = F.when(last, _closed(F.col("open"), F.col("done"))).otherwise(F.col("done"))
+        decided.append(groups.select("source", F.explode(ends).alias("d"))
                        .select("source", "d.doc_id", "d.size", F.col("d.p").cast("int").alias("more")))
         items = groups.where(~last).select("source", "n", "open.size", "open.doc_id", "open.p")
         if items.isEmpty():

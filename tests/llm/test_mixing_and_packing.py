@@ -47,6 +47,17 @@ def test_totals_meet_their_targets(sources):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(sources.repartition(7)).collect()))
 
 
+def test_small_sources_with_one_long_document_come_near_their_targets(documents):
+    rng = random.Random(3)
+    docs = documents([(i, "w " * (4_000 if i < 3 else rng.randint(1, 300)), "en", "abc"[i % 3]) for i in range(150)])
+    source = {r.doc_id: r.source for r in docs.collect()}
+    taken, target = Counter(), {}
+    for r in mixing.mix_sources(docs).collect():
+        taken[source[r.doc_id]] += r.taken
+        target[source[r.doc_id]] = r.target
+    assert all(abs(taken[s] - target[s]) <= 0.01 * target[s] for s in "abc")
+
+
 def test_mixing_odd_rows(odd_documents, documents):
     rows = mixing.mix_sources(odd_documents).collect()
     assert len(rows) == 8 and all(r.taken == 0 for r in rows if r["size"] == 0)
