@@ -448,3 +448,8 @@ def weekly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers clustered by recency, frequency and spending."""
     return models.customer_segments_kmeans(read_star(spark, source_dir))
+
+
+def movie_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten movies that suit each customer best among those not yet bought."""
+    return models.movie_recommendations(read_star(spark, source_dir))

@@ -27,11 +27,12 @@ def dimension_join(fact: DataFrame, dim: DataFrame, key: str, cols: list[str] |
     return fact.join(dim, on=key, how=how)
 
 
-def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, list[str]]]) -> DataFrame:
+def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, list[str]]],
+              how: str = "inner") -> DataFrame:
     """Joins the fact to each (dimension, key, columns) in turn, only those asked for."""
     out = fact
     for dim, key, cols in dims:
-        out = dimension_join(out, dim, key, cols)
+        out = dimension_join(out, dim, key, cols, how)
     return out
 
 

@@ -25,8 +25,8 @@ def rank_within(df: DataFrame, keys: Sequence[str], measure: str, name: str) ->
 
 
 def dense_rank_within(df: DataFrame, keys: Sequence[str], measure: str, name: str) -> DataFrame:
-    """Adds ``name``: the dense rank by measure descending (1, 1, 2), as bigint."""
-    return df.withColumn(name, F.dense_rank().over(_window(keys, measure)).cast("bigint"))
+    """Adds ``name``: the dense rank by measure descending (1, 1, 2)."""
+    return df.withColumn(name, F.dense_rank().over(_window(keys, measure)))
 
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], measure: str, n: int,
@@ -38,7 +38,7 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], measure: str, n: int,
     Spark plan a ``WindowGroupLimit`` that drops losing rows before the shuffle.
     """
     tmp = f"__{name}"
-    ranked = df.withColumn(tmp, F.dense_rank().over(_window(keys, measure)))
+    ranked = dense_rank_within(df, keys, measure, tmp)
     return ranked.where(F.col(tmp) <= F.lit(n)).withColumn(
         name, F.col(tmp).cast("bigint")).drop(tmp)
 

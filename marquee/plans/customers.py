@@ -28,10 +28,10 @@ def _ids(star: Star) -> DataFrame:
 def top_customers_by_city(star: Star, n: int = 10) -> DataFrame:
     """Per cinema city, the customers holding the n highest distinct spending
     totals at that city's cinemas; ties kept, null totals first."""
-    pre = star.fact.groupBy("cinema_key", "customer_key").agg(F.sum("total_price").alias("__s"))
-    joined = (pre.join(star.cinema.select("cinema_key", "city"), "cinema_key")
-              .join(_ids(star), "customer_key"))
-    totals = joined.groupBy("city", "customer_id").agg(
+    pre = (star.fact.select("cinema_key", "customer_key", "total_price")
+           .join(star.cinema.select("cinema_key", "city"), "cinema_key")
+           .groupBy("city", "customer_key").agg(F.sum("total_price").alias("__s")))
+    totals = pre.join(_ids(star), "customer_key").groupBy("city", "customer_id").agg(
         F.sum("__s").cast(MONEY_SUM).alias("total_spend"))
     return top_n_per_group(totals, ["city"], "total_spend", n, "spend_rank")
 
@@ -49,15 +49,18 @@ SELECT * FROM r WHERE spend_rank <= 10
 
 def repeat_customer_share(star: Star) -> DataFrame:
     """Per calendar year: buying customers, those with at least two distinct
-    transactions that year, and their share."""
-    sales = star.fact.select("customer_key", sale_year().alias("sale_year"),
-                             "transaction_id").distinct()
-    per_customer = (sales.join(_ids(star), "customer_key")
-                    .select("sale_year", "customer_id", "transaction_id").distinct()
-                    .groupBy("sale_year", "customer_id").agg(F.count(F.lit(1)).alias("__n")))
+    transactions that year, and their share.
+
+    A customer bought twice when the smallest and largest transaction id differ,
+    so one row per customer and year is shuffled, not every transaction id.
+    """
+    ids = star.fact.groupBy("customer_key", sale_year().alias("sale_year")).agg(
+        F.min("transaction_id").alias("__low"), F.max("transaction_id").alias("__high"))
+    per_customer = (ids.join(_ids(star), "customer_key").groupBy("sale_year", "customer_id")
+                    .agg(F.min("__low").alias("__low"), F.max("__high").alias("__high")))
     out = per_customer.groupBy("sale_year").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
-        F.sum((F.col("__n") >= 2).cast("int")).cast("bigint").alias("repeat_customers"))
+        F.count_if(F.col("__low") < F.col("__high")).cast("bigint").alias("repeat_customers"))
     return out.withColumn("repeat_share",
                           F.col("repeat_customers").cast("double") / F.col("customers"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.calendar import iso_year_week, sale_date
 from marquee.operators.dedupe import first_arrival
+from marquee.operators.joins import star_join
 from marquee.plans import dimensions
 from marquee.schema import MONEY_SUM
 from marquee.sources.star import Star
@@ -55,10 +56,10 @@ def wide_sales_table(star: Star, as_of: _dt.date = dimensions.DEFAULT_AS_OF) ->
     """
     sale = ["paymethod", "is_online", "browser", "tickets_sold", "total_price"]
     day = sale_date("date_key")
-    out = first_arrival(star.fact.select(
+    sales = first_arrival(star.fact.select(
         "transaction_id", "loaded_at", "date_key", "customer_key", "movie_key", "cinema_key",
         "promotion_key", "showing_key", *sale))
-    for table, key, columns in [
+    out = star_join(sales, [
         (dimensions.cinema_dimension_build(star.cinema), "cinema_key",
          ["cinema_name", "city", "state", "hall_size"]),
         (dimensions.promotion_dimension_build(star.promotion), "promotion_key", ["promotion_type"]),
@@ -66,8 +67,7 @@ def wide_sales_table(star: Star, as_of: _dt.date = dimensions.DEFAULT_AS_OF) ->
         (star.movie, "movie_key", ["title", "genre", "director"]),
         (dimensions.customer_dimension_build(star.customer, as_of), "customer_key",
          ["customer_id", "gender", "age_group"]),
-    ]:
-        out = out.join(table.select(key, *columns), key, "left")
+    ], how="left")
     return out.select(
         "transaction_id", day.alias("sale_date"), iso_year_week(day).cast("int").alias("year_week"),
         "customer_id", "gender", "age_group", "title", "genre", "director", "cinema_name", "city",

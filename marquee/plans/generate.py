@@ -24,7 +24,7 @@ from marquee.functions.draws import (
     bernoulli, clipped_lognormal, line_total, null_unless, seeded_uniform, uniform_choice,
     uniform_date, uniform_int, uniform_real, weighted_choice,
 )
-from marquee.functions.text import join_names, label
+from marquee.functions.text import join_names, label, title_case
 from marquee.operators.keys import dense_keys
 from marquee.schema import (
     BROWSERS, CALENDAR_END, CALENDAR_START, CITIES, COUNTRIES, DIRECTOR_COUNT,
@@ -129,7 +129,7 @@ def generate_movie_dimension(spark: SparkSession, n: int = 5_000, seed: int = 42
         uniform_choice(_u("star", seed), STARS).alias("star"),
         join_names(cast).alias("movie_cast"),
         uniform_choice(_u("country", seed), COUNTRIES).alias("country"),
-        label(_word("title1", seed), _word("title2", seed)).alias("title"),
+        title_case(_word("title1", seed), _word("title2", seed)).alias("title"),
         uniform_choice(_u("genre", seed), GENRES).alias("genre"),
         director.alias("director"),
     )

@@ -87,16 +87,14 @@ def fact_orphan_keys(star: Star) -> DataFrame:
     """Per dimension, the sales whose non-null key has no dimension row and
     the number of distinct such keys (five rows, zeros when clean).
 
-    Each check is an anti join reading one fact column; counts are taken in
-    two aggregation levels (per key, then total) so no distinct aggregate
-    expands the fact.
+    Sales are counted per key first, so each check joins one row per key,
+    however often a key is sold.
     """
     out = None
     for dim_name, key in _DIMENSIONS:
         dim = getattr(star, dim_name)
-        lost = orphans(star.fact.select(key), dim, key)
-        per_key = lost.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        row = per_key.agg(
+        per_key = star.fact.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        row = orphans(per_key, dim, key).agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
             F.count(F.lit(1)).cast("bigint").alias("distinct_orphan_keys"),
         ).select(F.lit(dim_name).alias("dimension"), "orphan_rows", "distinct_orphan_keys")

@@ -326,10 +326,10 @@ FROM transaction_ft f JOIN cinema_dt c ON c.cinema_key = f.cinema_key GROUP BY 1
 def genre_rank_by_city(star: Star) -> DataFrame:
     """Genres ranked inside each cinema city by tickets sold, all years; ties
     leave gaps and a null total ranks first."""
-    pre = star.fact.groupBy("cinema_key", "movie_key").agg(F.sum("tickets_sold").alias("__t"))
-    joined = (pre.join(star.cinema.select("cinema_key", "city"), "cinema_key")
-              .join(star.movie.select("movie_key", "genre"), "movie_key"))
-    totals = joined.groupBy("city", "genre").agg(F.sum("__t").cast("bigint").alias("tickets"))
+    pre = (star.fact.select("cinema_key", "movie_key", "tickets_sold")
+           .join(star.cinema.select("cinema_key", "city"), "cinema_key")
+           .groupBy("city", "movie_key").agg(F.sum("tickets_sold").alias("__t")))
+    totals = pre.join(star.movie.select("movie_key", "genre"), "movie_key").groupBy("city", "genre").agg(F.sum("__t").cast("bigint").alias("tickets"))
     return rank_within(totals, ["city"], "tickets", "genre_rank")
 
 

@@ -12,8 +12,9 @@ quarantine output with a reason, never silently dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from marquee.functions.calendar import sale_year
 from marquee.schema import FACT_COLUMNS, PARSED_FACT
@@ -94,22 +95,36 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def file_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """(source_file, split, line) of the export files of a folder; ``split`` is the
+    byte at which the line's part of the file starts."""
+    return reader.text(folder, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """(source_file, line_no, line) from ``file_lines``, for files read in any number of splits.
+
+    A task reads a split in order, so row ids count its lines without a gap. A
+    line's number is its place in the split plus the lines of earlier splits.
+    """
+    rows = lines.withColumn("id", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("source_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    # One short row per file split, so a tiny share of the text's size.
+    shifts = (rows.groupBy("source_file", "split").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+              .select("source_file", "split",
+                      (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
+    return rows.join(F.broadcast(shifts), ["source_file", "split"]).select(
+        "source_file", (F.col("id") + F.col("shift")).alias("line_no"), "line")
+
+
 def read_text_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export files of a folder as (source_file, line_no, line) rows.
 
-    Each file is read whole by one task (``wholetext``) so its line numbers
-    are exact whatever the file size and split settings.
+    Large files are read in splits. A final newline does not start another line.
     """
-    files = (spark.read.text(folder, wholetext=True)
-             .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
-                     F.col("value")))
-    lines = files.select("source_file", F.posexplode(F.split("value", "\n", -1))
-                         .alias("__i", "line"))
-    # A file ending in a newline has no line after it.
-    last = F.max("__i").over(Window.partitionBy("source_file"))
-    return (lines.withColumn("__last", last)
-            .where(~((F.col("__i") == F.col("__last")) & (F.col("line") == "")))
-            .select("source_file", (F.col("__i") + 1).cast("bigint").alias("line_no"), "line"))
+    return numbered_lines(file_lines(spark.read, folder))
 
 
 def export_line(df: DataFrame) -> Column:

@@ -10,8 +10,8 @@
   appends nothing (idempotent, exactly-once in effect).
 * Running totals (weekly, daily on-time, city browsers, top titles) are
   streaming aggregations whose state holds one row per week, day, city and
-  browser, or title; every row counts however late. Each trigger rewrites the
-  small result table from the complete aggregate.
+  browser, or title; every row counts however late. Each trigger publishes a
+  new version of the small result table, which ``read_result`` reads.
 * ``hourly_sales_watermarked`` keeps hourly windows open for two days behind
   the latest sale time and emits each window once, when it closes.
 """
@@ -29,7 +29,7 @@ from marquee.operators.dedupe import first_arrival
 from marquee.operators.ranking import rank_within, top_n_per_group
 from marquee.plans.quality import FACT_FIELDS
 from marquee.schema import MONEY_SUM
-from marquee.session import exists
+from marquee.session import exists, hadoop_path
 from marquee.sources import text_export
 from marquee.sources.warehouse import stored_ids
 
@@ -65,18 +65,34 @@ def ingest_transactions(stream: DataFrame, fact_dir: str, checkpoint: str,
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _rewrite_table(result_dir: str, finish: Callable[[DataFrame], DataFrame] | None = None):
+def _publish_versions(result_dir: str, finish: Callable[[DataFrame], DataFrame] | None = None):
+    """Writes every trigger's table to a folder of its own, so that readers always
+    find a complete one. The last two written by this run are kept."""
+    written: list[str] = []
+
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        version = f"{result_dir}/{epoch_id:012d}"
         out = batch if finish is None else finish(batch)
-        out.write.mode("overwrite").parquet(result_dir)
+        out.write.mode("overwrite").parquet(version)
+        written.append(version)
+        if len(written) > 2:
+            path, fs = hadoop_path(batch.sparkSession, written.pop(0))
+            fs.delete(path, True)
     return write_batch
 
 
+def read_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The latest complete table that a running aggregate has published."""
+    path, fs = hadoop_path(spark, result_dir)
+    versions = [str(entry.getPath()) for entry in fs.listStatus(path)]
+    return spark.read.parquet(max(v for v in versions if exists(spark, f"{v}/_SUCCESS")))
+
+
 def _run_complete(agg: DataFrame, result_dir: str, checkpoint: str,
                   finish: Callable[[DataFrame], DataFrame] | None = None,
                   trigger: dict | None = None) -> StreamingQuery:
     return (agg.writeStream.outputMode("complete")
-            .foreachBatch(_rewrite_table(result_dir, finish))
+            .foreachBatch(_publish_versions(result_dir, finish))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -181,7 +197,7 @@ def hourly_sales_watermarked(stream: DataFrame, result_dir: str, checkpoint: str
 def text_export_ingest(lines: DataFrame, fact_dir: str, quarantine_dir: str, checkpoint: str,
                        base_fact: DataFrame | None = None,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Parses arriving export lines, appends invalid ones to the quarantine and
+    """Parses the lines of arriving export files, appends invalid ones to the quarantine and
     appends sales whose id is neither in the fact nor appended before.
 
     Files arrive in source_file order, so the first line of an id wins across
@@ -191,7 +207,7 @@ def text_export_ingest(lines: DataFrame, fact_dir: str, quarantine_dir: str, che
     spark = lines.sparkSession
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        parsed = text_export.parse_lines(batch).persist()
+        parsed = text_export.parse_lines(text_export.numbered_lines(batch)).persist()
         try:
             bad = parsed.where(F.col("reason").isNotNull()).select(
                 "source_file", "line_no", "line", "reason")
@@ -220,4 +236,4 @@ def run_until_done(query: StreamingQuery) -> None:
 
 __all__ = ["ingest_transactions", "weekly_sales", "city_browser_counts", "daily_sales_on_time",
            "top_titles_running", "hourly_sales_watermarked", "text_export_ingest",
-           "run_until_done"]
+           "read_result", "run_until_done"]

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.schema import TRANSACTION_FT
+from marquee.sources.text_export import file_lines
 
 
 def sale_arrivals(spark: SparkSession, folder: str,
@@ -24,17 +24,11 @@ def sale_arrivals(spark: SparkSession, folder: str,
 
 def export_file_arrivals(spark: SparkSession, folder: str,
                          files_per_trigger: int | None = None) -> DataFrame:
-    """(source_file, line_no, line) rows of export files arriving in ``folder``.
+    """(source_file, split, line) rows of export files arriving in ``folder``.
 
-    Each file is read whole by one task, so line numbers are exact; a final
-    newline does not start another line.
+    Lines are numbered per micro-batch, which holds whole files.
     """
     reader = spark.readStream
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    files = reader.text(folder, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
-        F.regexp_replace(F.col("value"), "\n\\z", "").alias("value"))
-    return files.select("source_file", F.posexplode(F.split("value", "\n", -1))
-                        .alias("__i", "line")).select(
-        "source_file", (F.col("__i") + 1).cast("bigint").alias("line_no"), "line")
+    return file_lines(reader, folder)

@@ -8,6 +8,8 @@ import duckdb
 import pytest
 
 from marquee import jobs
+from marquee.plans import models
+from marquee.sources.star import Star
 from tests.oracle import duckdb_rows
 
 _DAY = "(DATE '2013-12-31' + CAST(f.date_key AS INTEGER))"
@@ -135,3 +137,20 @@ def test_kmeans_segments_cover_customers(spark, sf01):
         FROM '{sf01}/transaction_ft.parquet' f JOIN '{sf01}/customer_dt.parquet' c
         USING (customer_key)""").fetchone()[0]
     assert len(ids) == n
+
+
+def test_recommended_movies_are_new_and_suit_the_customer(spark):
+    # Made-up sales: customers 0-19 buy from movies 0-19, customers 20-39 from movies 20-39.
+    sales = [(c, c // 20 * 20 + (c * 7 + k * k) % 20) for c in range(40) for k in range(8)]
+    star = Star(
+        transaction_ft=spark.createDataFrame(
+            [(i, None, c, m) for i, (c, m) in enumerate(sales)],
+            "transaction_id long, loaded_at timestamp, customer_key long, movie_key long"),
+        customer_dt=spark.createDataFrame([(c, 100 + c) for c in range(40)], "customer_key long, customer_id long"),
+        movie_dt=spark.createDataFrame([(m, f"Movie {m}") for m in range(40)], "movie_key long, title string"))
+    rows = models.movie_recommendations(star, n=5).collect()
+    assert len(rows) == 200 and {r.rec_rank for r in rows} == set(range(1, 6))
+    assert not {(r.customer_id - 100, r.movie_key) for r in rows} & set(sales)
+    assert sum(r.movie_key // 20 == (r.customer_id - 100) // 20 for r in rows) >= 190
+    nobody = Star(transaction_ft=star.fact.limit(0), customer_dt=star.customer, movie_dt=star.movie)
+    assert models.movie_recommendations(nobody).count() == 0

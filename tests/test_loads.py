@@ -72,6 +72,24 @@ def test_every_line_is_parsed_or_quarantined(spark):
                         10: "missing_customer_key", 11: "bad_is_online"}
 
 
+def test_lines_of_a_file_read_in_several_splits_keep_their_numbers(spark, scratch):
+    # Made-up text with an empty line, a carriage return and no newline at the end of the second file.
+    texts = {"a.tsv": [f"line {i}" * (i % 7) + "\r" * (i % 2) for i in range(500)] + [""], "b.tsv": ["x", "", "y"]}
+    for name, lines in texts.items():
+        with open(f"{scratch}/{name}", "w", newline="") as file:
+            file.write("\n".join(lines))
+    texts["a.tsv"].pop()
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        rows = text_export.read_text_export(spark, scratch)
+        assert text_export.file_lines(spark.read, scratch).select("split").distinct().count() > 5
+        found = {(r.source_file, r.line_no): r.line for r in rows.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == {(name, i + 1): line for name, lines in texts.items() for i, line in enumerate(lines)}
+
+
 def test_export_then_parse_round_trip(spark, sf01, scratch):
     fact = read_star(spark, sf01).fact
     folder = f"{scratch}/export"

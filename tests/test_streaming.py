@@ -63,17 +63,17 @@ def test_running_totals_count_every_row(spark, scratch):
     q.run_until_done(q.weekly_sales(sale_arrivals(spark, arrivals, 1), f"{scratch}/w",
                                     f"{scratch}/c1"))
     weeks = {r.year_week: (r.txn_count, r.week_sales)
-             for r in spark.read.parquet(f"{scratch}/w").collect()}
+             for r in q.read_result(spark, f"{scratch}/w").collect()}
     assert weeks == {201810: (7, Decimal("149.00"))}
     cinemas = spark.createDataFrame([(1, 1, "C1", "Town", "ST", 100, "a")], CINEMA_DT)
     q.run_until_done(q.city_browser_counts(sale_arrivals(spark, arrivals, 1), cinemas,
                                            f"{scratch}/b", f"{scratch}/c2"))
     ranks = {(r.browser, r.txn_count, r.browser_rank)
-             for r in spark.read.parquet(f"{scratch}/b").collect()}
+             for r in q.read_result(spark, f"{scratch}/b").collect()}
     assert ranks == {("Chrome", 6, 1), ("chrome", 1, 2)}
     q.run_until_done(q.daily_sales_on_time(sale_arrivals(spark, arrivals, 1), f"{scratch}/d",
                                            f"{scratch}/c3"))
-    days = {r.sale_day: tuple(r)[1:] for r in spark.read.parquet(f"{scratch}/d").collect()}
+    days = {r.sale_day: tuple(r)[1:] for r in q.read_result(spark, f"{scratch}/d").collect()}
     assert days[T0.date()] == (4, Decimal("129.00"), 1, Decimal("10.00"))
 
 
@@ -131,7 +131,7 @@ def test_weekly_totals_survive_restart(spark, sf001, scratch):
     # Stopped; the rest of the sales arrive and the query restarts.
     late.write.mode("append").parquet(arrivals)
     q.run_until_done(q.weekly_sales(sale_arrivals(spark, arrivals, 1), out, ckpt))
-    got = {r.year_week: (r.txn_count, r.week_sales) for r in spark.read.parquet(out).collect()}
+    got = {r.year_week: (r.txn_count, r.week_sales) for r in q.read_result(spark, out).collect()}
     want = {r.year_week: (r.n, r.s) for r in q.weekly_sales_totals(fact).groupBy("year_week")
             .agg(F.sum("txn_count").alias("n"),
                  F.sum("week_sales").cast("decimal(22,2)").alias("s")).collect()}
