@@ -2,7 +2,7 @@
 
 Documents are placed by best fit, largest first: each goes to the fullest
 sequence that still has room for it and that it does not conflict with. A
-sequence never holds two copies of one text, and holds at most
+sequence never holds two copies or near copies of one text, and holds at most
 ``MAX_PER_SOURCE`` documents of one source. Each open sequence carries bitmaps
 of its sources and duplicate clusters. Sequences are kept by the room they
 have left; the search starts at the document's length and goes on to the next
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.common import cut, read_corpus
 from marquee.llm.mixing import word_count
+from marquee.llm.simhash import near_duplicates
 
 SEQUENCE_WORDS = 2_048
 MAX_PER_SOURCE = 6
@@ -78,12 +79,14 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
 
 def _pack_group(capacity: int, per_source: int):
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["words", "cluster", "doc_id", "copy"], ascending=[False, True, True, True])
+        rows = rows.sort_values(["words", "cluster", "doc_id", "text_hash", "copy"],
+                                ascending=[False, True, True, True, True])
         sources = pd.factorize(rows["source"], use_na_sentinel=False)[0].tolist()
         clusters = pd.factorize(rows["cluster"], use_na_sentinel=False)[0].tolist()
         where, start = best_fit(rows["words"].tolist(), sources, clusters, capacity, per_source)
         return pd.DataFrame({
-            "doc_id": rows["doc_id"], "cluster": rows["cluster"], "copy": rows["copy"], "piece": rows["piece"],
+            "doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "cluster": rows["cluster"],
+            "copy": rows["copy"], "piece": rows["piece"],
             "first_word": rows["first_word"], "words": rows["words"],
             "part": rows["part"], "slot": np.array(where, "int32"), "start": np.array(start, "int32")})
 
@@ -91,23 +94,30 @@ def _pack_group(capacity: int, per_source: int):
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, cluster, words); exact copies of a text share a cluster."""
-    return docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"),
-                       word_count().alias("words"))
+    """(doc_id, source, text_hash, words, cluster); copies and near copies share a cluster.
+
+    Texts are grouped by their hashes, not by doc_id, so rows without a doc_id
+    or with one that stands for several texts are told apart too.
+    """
+    text_hash = F.xxhash64("text")
+    clusters = near_duplicates(docs.select(text_hash.alias("doc_id"), "text")).groupBy(
+        F.col("doc_id").alias("text_hash")).agg(F.min("component_id").alias("cluster"))
+    sized = docs.select("doc_id", "source", text_hash.alias("text_hash"), word_count().alias("words"))
+    return cut(sized.join(clusters, "text_hash").select("doc_id", "source", "text_hash", "words", "cluster"))
 
 
 def pack(sized: DataFrame, capacity: int = SEQUENCE_WORDS,
          per_source: int = MAX_PER_SOURCE) -> DataFrame:
     """Where every piece of every document lies.
 
-    ``sized`` holds (doc_id, source, cluster, words) and may repeat rows; each
-    repeat is placed on its own and numbered in ``copy``. Returns doc_id, cluster,
-    copy, piece (from 0), first_word (of the piece, in the document), words,
-    sequence_id and start (offset in the sequence). Texts without words take no
-    room and lie in some sequence like any other. Null sources count as one
-    source, null texts as one text.
+    ``sized`` holds (doc_id, source, text_hash, words, cluster) and may repeat rows;
+    each repeat is placed on its own and numbered in ``copy``. Returns doc_id,
+    text_hash, cluster, copy, piece (from 0), first_word (of the piece, in the
+    document), words, sequence_id and start (offset in the sequence). Texts
+    without words take no room and lie in some sequence like any other. Null
+    sources count as one source, null texts as one text.
     """
-    rows = cut(sized.groupBy("doc_id", "source", "cluster", "words").agg(F.count("*").alias("copies"))
+    rows = cut(sized.groupBy("doc_id", "source", "text_hash", "cluster", "words").agg(F.count("*").alias("copies"))
                .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
     full = (F.col("words") / capacity).cast("int")
     pieces = rows.withColumn("piece", F.explode(F.sequence(F.lit(0), full))).withColumn(
@@ -115,20 +125,20 @@ def pack(sized: DataFrame, capacity: int = SEQUENCE_WORDS,
         "size", F.least(F.lit(capacity), F.col("words") - F.col("first_word")).cast("int"))
     pieces = pieces.where("size > 0 or piece = 0")
     whole = pieces.where(F.col("size") == capacity).select(
-        "doc_id", "cluster", "copy", "piece", "first_word", F.col("size").alias("words"),
+        "doc_id", "text_hash", "cluster", "copy", "piece", "first_word", F.col("size").alias("words"),
         F.concat_ws("-", F.lit("full"), F.coalesce(F.col("doc_id").cast("string"), F.lit("null")),
-                    F.hex(F.xxhash64("source", "cluster")), "copy", "piece").alias("sequence_id"),
+                    F.hex(F.xxhash64("source", "text_hash")), "copy", "piece").alias("sequence_id"),
         F.lit(0).alias("start"))
     groups = max(1, -(-rows.count() // GROUP_ROWS))
     open_ = pieces.where(F.col("size") < capacity).select(
-        "doc_id", "copy", "piece", "first_word", F.col("size").alias("words"), "source", "cluster",
-        F.pmod(F.xxhash64("doc_id", "copy", "cluster"), F.lit(groups)).cast("int").alias("part"))
+        "doc_id", "text_hash", "copy", "piece", "first_word", F.col("size").alias("words"), "source", "cluster",
+        F.pmod(F.xxhash64("doc_id", "copy", "text_hash"), F.lit(groups)).cast("int").alias("part"))
     packed = open_.groupBy("part").applyInPandas(
         _pack_group(capacity, per_source),
-        "doc_id long, cluster long, copy int, piece int, first_word long, words int, part int, "
-        "slot int, start int")
+        "doc_id long, text_hash long, cluster long, copy int, piece int, first_word long, words int, "
+        "part int, slot int, start int")
     return whole.unionByName(packed.select(
-        "doc_id", "cluster", "copy", "piece", "first_word", "words",
+        "doc_id", "text_hash", "cluster", "copy", "piece", "first_word", "words",
         F.concat_ws("-", "part", "slot").alias("sequence_id"), "start"))
 
 
@@ -149,9 +159,9 @@ def packed_sequences(docs: DataFrame, capacity: int = SEQUENCE_WORDS,
         return pd.Series([text_piece(*row) for row in zip(text, first_word, words)], dtype=object)
 
     layout = pack(sized_documents(docs), capacity, per_source)
-    texts = docs.select(F.col("doc_id").alias("text_id"), F.xxhash64("text").alias("text_cluster"),
-                        "text").dropDuplicates(["text_id", "text_cluster"])
-    same = F.col("doc_id").eqNullSafe(F.col("text_id")) & (F.col("cluster") == F.col("text_cluster"))
+    texts = docs.select(F.col("doc_id").alias("text_id"), F.xxhash64("text").alias("hash"),
+                        "text").dropDuplicates(["text_id", "hash"])
+    same = F.col("doc_id").eqNullSafe(F.col("text_id")) & (F.col("text_hash") == F.col("hash"))
     rows = layout.join(texts, same).withColumn("text", piece("text", "first_word", "words"))
     listed = F.sort_array(F.collect_list(F.struct("start", "doc_id", "copy", "text")))
     return rows.groupBy("sequence_id").agg(F.sum("words").alias("words"), listed.alias("rows")).select(

@@ -6,8 +6,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from marquee.llm import mixing, packing
+from marquee.llm import mixing, packing, simhash
 
 
 def plain_targets(sizes: dict, weights=(3, 1, 2), share=1.5) -> dict:
@@ -92,6 +93,27 @@ def test_every_word_is_packed_once(sources, odd_documents, documents):
     assert packing.pack(packing.sized_documents(documents([]))).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(documents):
+    rng = random.Random(8)
+    rows = []
+    for group in range(12):
+        words = [f"w{rng.randrange(5_000)}" for _ in range(400)]
+        changed = [*words[:200], "another", *words[201:]]
+        for text in (" ".join(words), " ".join(words).upper(), "  ".join(words), " ".join(changed)):
+            rows.append((len(rows), text, "en", f"s{len(rows) % 9}"))
+    docs = documents(rows)
+    group = {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()}
+    assert len(set(group.values())) < len(rows) / 2
+    # The same texts without ids are kept apart as well.
+    for some in (docs, docs.withColumn("doc_id", F.lit(None).cast("long"))):
+        held = defaultdict(list)
+        for r in packing.pack(packing.sized_documents(some)).collect():
+            held[r.sequence_id].append(r.cluster if r.doc_id is None else group[r.doc_id])
+        assert sum(map(len, held.values())) == len(rows)
+        assert max(map(len, held.values())) > 1
+        assert all(len(set(groups)) == len(groups) for groups in held.values())
+
+
 def test_sequences_hold_the_texts(odd_documents):
     packed = packing.packed_sequences(odd_documents, capacity=1_000)
     words = Counter(w for r in packed.collect() for t in r.texts for w in t.split())
