@@ -130,7 +130,7 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str,
     searches = [("name", NAME)]
     if DIGIT.search(text):
         searches.append(("local_phone", LOCAL_PHONE))
-    if "dot" in text or "DOT" in text:
+    if "dot" in text.lower():
         searches.append(("spelled_email", SPELLED_EMAIL))
     for kind, pattern in searches:
         for m in pattern.finditer(text):

@@ -36,6 +36,12 @@ def test_one_long_run_takes_linear_time():
     assert pii.base_spans("a" * 300_000 + " " + "7" * 300_000 + "." * 1_000) == []
 
 
+def test_spelled_out_addresses_in_any_case():
+    for dot in ("dot", "DOT", "Dot", "dOT"):
+        text = f"mail jane (at) example ({dot}) com"
+        assert [(c[0], text[c[1]:c[2]]) for c in pii.candidates(text, [])] == [("spelled_email", text[5:])]
+
+
 def test_added_spans_need_a_witness(documents):
     called = "Please call our phone (212) 555 0142 soon"
     docs = documents([(i, called, "en", "a") for i in range(30)] +
