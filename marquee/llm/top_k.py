@@ -37,7 +37,14 @@ COORDINATE_FROM = 0.95
 
 def best_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
                   k: int = K) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query index, vector id, score) of each query's k best vectors but itself.
+    """(query index, vector id, score) of each query's k best vectors but itself."""
+    query, row, score = best_rows(queries, query_ids, vectors, ids, k)
+    return query, ids[row], score
+
+
+def best_rows(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+              k: int = K) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query index, vector index, score) of each query's k best vectors but itself.
 
     Values are whole numbers; ties go to the smaller id.
     """
@@ -47,13 +54,16 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     norms = np.sqrt((vectors.astype(float) ** 2).sum(1))
     lengths = np.sqrt((queries.astype(float) ** 2).sum(1))
     order = np.argsort(-norms, kind="stable")
-    vectors, ids, norms = vectors[order], ids[order], norms[order]
+    by_id = np.argsort(ids, kind="stable")
+    places = np.empty(len(ids), np.int64)  # of the vectors in the order of their ids
+    places[by_id] = np.arange(len(ids))
+    vectors, ids, norms, places = vectors[order], ids[order], norms[order], places[order]
     n = len(queries)
     worst = -(2**62)  # can be negated
     top = np.full((n, k), worst, np.int64)
-    top_ids = np.full((n, k), np.iinfo(np.int64).max)
+    top_places = np.full((n, k), np.iinfo(np.int64).max)
 
-    def merge(rows: np.ndarray, scores: np.ndarray, their_ids: np.ndarray) -> None:
+    def merge(rows: np.ndarray, scores: np.ndarray, their_ids: np.ndarray, their_places: np.ndarray) -> None:
         """Keeps the k best of the present results and new scores (rows x vectors)."""
         scores = np.where(their_ids == query_ids[rows, None], worst, scores.astype(np.int64))
         rows_, columns = np.nonzero(scores >= np.maximum(top[rows, -1], worst + 1)[:, None])
@@ -63,17 +73,17 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
         mine = rows[changed]
         at = np.concatenate((np.repeat(np.arange(len(mine)), k), place))
         score = np.concatenate((top[mine].ravel(), scores[rows_, columns]))
-        who = np.concatenate((top_ids[mine].ravel(), their_ids[columns]))
+        who = np.concatenate((top_places[mine].ravel(), their_places[columns]))
         by = np.lexsort((who, -score, at))
         at = at[by]
         rank = np.arange(len(at)) - np.searchsorted(at, at)
         keep = rank < k
         top[mine[at[keep]], rank[keep]] = score[by][keep]
-        top_ids[mine[at[keep]], rank[keep]] = who[by][keep]
+        top_places[mine[at[keep]], rank[keep]] = who[by][keep]
 
     for start in range(0, len(vectors), BUCKET_ROWS):
         part = slice(start, start + BUCKET_ROWS)
-        bucket, bucket_ids, bucket_norms = vectors[part], ids[part], norms[part]
+        bucket, bucket_ids, bucket_norms, bucket_places = vectors[part], ids[part], norms[part], places[part]
         kth = top[:, -1].astype(float)
         with np.errstate(divide="ignore", invalid="ignore"):
             need = np.where(kth <= 0, -1.0, kth / (lengths * bucket_norms[0]))
@@ -90,14 +100,14 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
                 low = -np.inf if -along > need[q] else middle - reach
                 some = np.flatnonzero((unit[:, focus] >= low - 1e-9) & (unit[:, focus] <= high + 1e-9))
                 if some.size:
-                    merge(np.array([q]), queries[q:q + 1] @ bucket[some].T, bucket_ids[some])
+                    merge(np.array([q]), queries[q:q + 1] @ bucket[some].T, bucket_ids[some], bucket_places[some])
         by_length = np.flatnonzero(need < COORDINATE_FROM)
         if by_length.size:
             shortest = np.where(kth[by_length] > 0, kth[by_length] / lengths[by_length], 0).min() * (1 - 1e-12)
             some = bucket_norms >= shortest
-            merge(by_length, queries[by_length] @ bucket[some].T, bucket_ids[some])
+            merge(by_length, queries[by_length] @ bucket[some].T, bucket_ids[some], bucket_places[some])
     found, rank = np.nonzero(top > worst)
-    return found, top_ids[found, rank], top[found, rank]
+    return found, by_id[top_places[found, rank]], top[found, rank]
 
 
 def _search(dims: int, k: int):
@@ -109,9 +119,15 @@ def _search(dims: int, k: int):
                 part = table.slice(rows[0], len(rows))
                 asks = part.column("asks").to_numpy()
                 ids, matrix = part.column("vec_id").to_numpy(), padded_matrix(part.column("vec"), dims)
-                q, found, score = best_products(matrix[asks], ids[asks], matrix[~asks], ids[~asks], k)
+                q, found, score = best_rows(matrix[asks], ids[asks], matrix[~asks], ids[~asks], k)
+                query = ids[asks][q]
+                # All vectors of a query id are in this task; each candidate row counts once, by its best score.
+                by = np.lexsort((-score, found, query))
+                query, found, score = query[by], found[by], score[by]
+                new = np.append(True, (query[1:] != query[:-1]) | (found[1:] != found[:-1]))[:len(query)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[asks][q]), pa.array(found), pa.array(score)], ["query_id", "vec_id", "score"])
+                    [pa.array(query[new]), pa.array(ids[~asks][found[new]]), pa.array(score[new])],
+                    ["query_id", "vec_id", "score"])
 
     return run
 
@@ -120,8 +136,11 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFram
     """(query_id, rank, vec_id, score) of every query against all vectors but itself.
 
     Both tables hold (vec_id, vec: whole numbers). Shorter vectors count as
-    filled up with zeros. Repeated rows are separate candidates.
+    filled up with zeros. Repeated rows are separate candidates, but one query.
+    Where a query's vec_id stands for different vectors, a candidate's score is
+    its best product with any of them.
     """
+    queries = cut(queries.select("vec_id", "vec").distinct())
     dims, n = vectors.agg(F.coalesce(F.max(F.size("vec")), F.lit(1)), F.count("*")).first()
     stretches = max(1, -(-n // STRETCH_ROWS))
     groups = max(1, -(-queries.count() // QUERY_ROWS))

@@ -70,3 +70,19 @@ def test_search_over_several_stretches(spark, monkeypatch):
         mine = sorted((r["rank"], r.vec_id, r.score) for r in found if r.query_id == q)
         assert mine == [(k + 1, j, scores[j]) for k, j in enumerate(best)]
     assert top_k.top_products(rows.limit(0), rows.limit(0)).count() == 0
+
+
+def test_queries_with_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "STRETCH_ROWS", 60)
+    rng = np.random.default_rng(10)
+    values = np.floor(rng.normal(size=(150, 4)) * 20)
+    ids = np.arange(150)
+    ids[1], values[1] = 0, values[0]  # a repeated row
+    ids[3] = 2  # one id with two vectors
+    rows = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, values)], "vec_id long, vec array<double>")
+    found = top_k.top_products(rows.where("vec_id in (0, 2)"), rows, k=7).collect()
+    for q in (0, 2):
+        scores = (values @ values[ids == q].T).max(axis=1)
+        best = [j for j in np.lexsort((ids, -scores)) if ids[j] != q][:7]
+        mine = sorted((r["rank"], r.vec_id, r.score) for r in found if r.query_id == q)
+        assert mine == [(k + 1, ids[j], scores[j]) for k, j in enumerate(best)]
