@@ -176,23 +176,30 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE
     ``min_cosine``. Equal vectors of a label are joined once, as one class.
     Rows with a null label, or a vector that is null, zero or not finite, link
     with nothing. Vectors of unequal lengths compare as if filled up with zeros.
+    Rows that share a vec_id but not the vector are compared on their own.
     """
     usable = F.col("label").isNotNull() & is_finite("embedding") & F.exists("embedding", lambda x: x != 0)
     rows = cut(embeddings.select(F.col("vec_id").cast("long"), F.col("label").cast("int"),
                                  F.when(usable, F.col("embedding")).alias("vec")))
     keys = (F.xxhash64("vec").alias("k1"), F.hash("vec").alias("k2"))
     keyed = rows.select("vec_id", "label", *keys, F.col("vec").isNotNull().alias("usable"))
-    classes = cut(keyed.where("usable and vec_id is not null").groupBy("label", "k1", "k2").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    vectors = cut(rows.where("vec is not null").join(classes.drop("label"), F.col("vec_id") == F.col("node"))
+    grouped = cut(keyed.where("usable and vec_id is not null").groupBy("label", "k1", "k2").agg(
+        F.min("vec_id").alias("first"), F.count("*").alias("copies")))
+    # Numbered in the order of their smallest vec_id, so a group's smallest node has its smallest vec_id.
+    classes = cut(grouped.repartitionByRange("first").sortWithinPartitions("first")
+                  .withColumn("node", F.monotonically_increasing_id()))
+    vectors = cut(rows.where("vec is not null").select(F.col("vec_id").alias("first"), "label", "vec", *keys)
+                  .join(classes, ["first", "label", "k1", "k2"])
                   .select("node", "label", "copies", "vec").dropDuplicates(["node"]))
     links = cut(vector_links(vectors, min_cosine))
     counts = links.groupBy("u").agg(F.sum("links").alias("others"))
+    names = classes.select(F.col("node").alias("component"), F.col("first").alias("smallest"))
+    components = cut(connected_components(links.select("u", "v")).join(names, "component")
+                     .select(F.col("node").alias("n"), "smallest"))
     found = cut(classes.join(counts, F.col("node") == F.col("u"), "left")
-                .join(connected_components(links.select("u", "v")).withColumnRenamed("node", "n"),
-                      F.col("node") == F.col("n"), "left")
+                .join(components, F.col("node") == F.col("n"), "left")
                 .select("label", "k1", "k2", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-                        F.coalesce("component", "node").alias("component_id")))
+                        F.coalesce("smallest", "first").alias("component_id")))
     component = F.when(F.col("usable"), F.col("component_id"))
     return keyed.join(found, ["label", "k1", "k2"], "left").select(
         "vec_id", F.coalesce(F.when(F.col("usable"), F.col("n_links")), F.lit(0)).alias("n_links"),

@@ -43,6 +43,14 @@ def test_links_and_groups(spark, vectors, monkeypatch):
     assert embedding_dedup.near_duplicate_vectors(empty).count() == 0
 
 
+def test_different_vectors_of_one_id_keep_their_links(spark):
+    rows = spark.createDataFrame(
+        [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.01], 0), (3, [0.01, 1.0], 0), (1, [-1.0, 0.0], 1),
+         (4, [-1.0, 0.01], 1)], "vec_id long, embedding array<float>, label int")
+    found = embedding_dedup.near_duplicate_vectors(rows).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True)] * 3 + [(i, 1, 1, False) for i in (2, 3, 4)]
+
+
 @pytest.mark.parametrize("scale", [3, 40, 2.0**30])
 def test_products_match_brute_force(scale):
     rng = np.random.default_rng(8)
