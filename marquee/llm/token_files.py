@@ -106,8 +106,6 @@ def pack_ids(ids: np.ndarray) -> np.ndarray:
             selector[:] = k
             continue
         fits = ids < 1 << width
-        if fits.mean() < 0.3:
-            continue  # runs of such narrow ids are too rare to look for
         # Where the next wider id stands; the last word may be partly empty.
         wider = np.where(fits, np.int32(n + 60), position)
         wider = np.minimum.accumulate(wider[::-1])[::-1]

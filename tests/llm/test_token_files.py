@@ -24,6 +24,13 @@ def test_packed_ids_round_trip(ids):
     assert token_files.unpack_ids(packed, len(ids)).tolist() == ids
 
 
+def test_a_run_of_small_ids_takes_few_words_among_large_ones():
+    large, small = np.full(3_000, 50_000, np.uint64), np.ones(600, np.uint64)
+    packed = token_files.pack_ids(np.concatenate((large, small, large)))
+    assert len(packed) <= 2 * len(token_files.pack_ids(large)) + 600 // 60 + 2
+    assert token_files.unpack_ids(packed, 6_600).tolist() == [*large, *small, *large]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return Tokenizer.from_file(TOKENIZER)
