@@ -32,7 +32,7 @@ from marquee.llm.common import cut, read_corpus, text_bytes
 
 WINDOW_WORDS = 35
 #: Words of a sampled run, and the share of runs that is sampled (one in so many).
-RUN_WORDS = 12
+RUN_WORDS = 8
 SAMPLED_RUNS = 8
 #: Rows that a task hands to Spark at once.
 BATCH_ROWS = 100_000
@@ -110,7 +110,7 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     names = ["path", "path_check", *KEY, "at", "windows", "checks"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(),
-             pa.list_(pa.int64()), pa.list_(pa.int32())]
+             pa.list_(pa.int64()), pa.list_(pa.int16())]
     for batch in batches:
         rows: list[tuple] = []
         for key_id, crc, text, single in zip(
@@ -123,7 +123,7 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_run = np.searchsorted(sampled_runs(words)[0], starts)
             ends = np.flatnonzero((np.diff(starts) > 1) | (np.diff(first_run) > 0)) + 1
             hashes = run_hashes(words, WINDOW_WORDS)[starts].view(np.int64)
-            checks = run_hashes(words, WINDOW_WORDS, 0xC2B2AE3D27D4EB4F)[starts].astype(np.uint32).view(np.int32)
+            checks = run_hashes(words, WINDOW_WORDS, 0xC2B2AE3D27D4EB4F)[starts].astype(np.uint16).view(np.int16)
             for a, b in zip([0, *ends.tolist()], [*ends.tolist(), len(starts)]):
                 digest = xxhash.xxh3_128_digest(hashes[a:b].tobytes() + checks[a:b].tobytes())
                 path, check = np.frombuffer(digest, np.int64).tolist()
@@ -173,7 +173,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     A null text has no words, and a text shorter than a window keeps all of
     its own. Repeated rows are copies: they lose every window. Other columns
-    are ignored. Windows are told apart by 96 bits of hash.
+    are ignored. Windows are told apart by 80 bits of hash.
     """
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
@@ -182,12 +182,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     single_runs = cut(_single_places(runs, ["run"], F.count("*")).withColumnRenamed("places", "single_runs"))
     known = texts.join(single_runs, KEY, "left")
     paths = known.mapInArrow(
-        _paths, "path long, path_check long, id long, text_crc long, at int, windows array<long>, checks array<int>")
+        _paths, "path long, path_check long, id long, text_crc long, at int, windows array<long>, checks array<short>")
     compacted = paths.groupBy("path", "path_check").agg(
         F.count("*").alias("n"), F.min("id").alias("id"), F.min("text_crc").alias("text_crc"), F.min("at").alias("at"),
         F.first("windows").alias("windows"), F.first("checks").alias("checks"))
+    # Windows of a shared path cannot be single, so they travel without coordinates.
+    source = [F.when(F.col("n") == 1, F.col(c)).alias(c) for c in (*KEY, "at")]
     windows = compacted.select(
-        "n", *KEY, "at", F.posexplode(F.arrays_zip("windows", "checks")).alias("offset", "w")).select(
+        "n", *source, F.posexplode(F.arrays_zip("windows", "checks")).alias("offset", "w")).select(
         "w.windows", "w.checks", "n", *KEY, (F.col("at") + F.col("offset")).alias("at"))
     single_windows = _single_places(windows, ["windows", "checks"], F.sum("n"))
     return known.join(single_windows.withColumnRenamed("places", "single_windows"), KEY, "left").mapInArrow(
