@@ -39,8 +39,9 @@ BLOCK_IDS = 65_536
 WIDTHS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 ESCAPE = 15
 
-#: The tokenizer's own splitting rule, for texts of the characters below.
-PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?[0-9]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+#: The tokenizer's own splitting rule, for texts of the characters below. Letters are
+#: named one by one and stand first, which is faster; no text matches two of the first three.
+PIECE = re.compile(r" ?[A-Za-zªµºÀ-ÖØ-öø-ɏ]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: Any other character: its class may differ between libraries, or it is a digit sign.
 UNUSUAL = re.compile("[^\\t\\n\\r -~¡-±´-¸º»¿-ɏ‐-‧€]")
 #: Pieces whose ids a Python worker keeps, about 100 MB.
@@ -92,27 +93,24 @@ def _encoder(path: str) -> PieceEncoder:
 
 
 def pack_ids(ids: np.ndarray) -> np.ndarray:
-    """Simple-8b words (uint64) of unsigned ids."""
+    """Simple-8b words (uint64) of ids, given as unsigned 32-bit or 64-bit integers."""
     n = len(ids)
     if not n:
         return np.empty(0, np.uint64)
-    ids = ids.astype(np.uint64)
-    position = np.arange(n, dtype=np.int32)
-    largest = int(ids.max())
+    padded = np.concatenate((ids, np.zeros(60, ids.dtype)))
     selector = np.full(n, ESCAPE, np.int8)
+    # The largest of each id and those after it; the last word may be partly empty.
+    ahead, reach = padded, 1
     for k in range(len(WIDTHS) - 1, -1, -1):
-        width = WIDTHS[k]
-        if not largest >> width:
-            selector[:] = k
-            continue
-        fits = ids < 1 << width
-        # Where the next wider id stands; the last word may be partly empty.
-        wider = np.where(fits, np.int32(n + 60), position)
-        wider = np.minimum.accumulate(wider[::-1])[::-1]
-        selector[wider - position >= 60 // width] = k
-    if largest >> 60:
-        selector[ids >> np.uint64(60) > 0] = ESCAPE
-    jump = np.array([60 // w for w in WIDTHS] + [1, 1])[selector].tolist()
+        count = 60 // WIDTHS[k]
+        if count > reach:
+            ahead = np.maximum(ahead[:reach - count], ahead[count - reach:])
+            reach = count
+        fits = ahead[:n] >> WIDTHS[k] == 0 if WIDTHS[k] < 8 * ids.itemsize else np.ones(n, bool)
+        if not fits.any():  # nor does a longer run of narrower ids
+            break
+        selector[fits] = k
+    jump = np.array([60 // w for w in WIDTHS] + [1, 1], np.uint8)[selector].tobytes()
     starts, at = [], 0
     while at < n:
         starts.append(at)
@@ -122,12 +120,12 @@ def pack_ids(ids: np.ndarray) -> np.ndarray:
     slots = 1 + (chosen == ESCAPE)
     place = np.cumsum(slots) - slots
     words = np.zeros(int(slots.sum()), np.uint64)
-    padded = np.concatenate((ids, np.zeros(60, np.uint64)))
-    for k, width in enumerate(WIDTHS):
-        mine = chosen == k
-        word = np.full(int(mine.sum()), k << 60, np.uint64)
-        for i in range(60 // width):
-            word |= padded[first[mine] + i] << np.uint64(i * width)
+    padded = padded.astype(np.uint64)
+    for k in np.unique(chosen[chosen != ESCAPE]).tolist():
+        mine = np.flatnonzero(chosen == k)
+        at, word = first[mine], np.full(len(mine), k << 60, np.uint64)
+        for i in range(60 // WIDTHS[k]):
+            word |= padded[at + i] << np.uint64(i * WIDTHS[k])
         words[place[mine]] = word
     escaped = chosen == ESCAPE
     words[place[escaped]] = ESCAPE << 60
@@ -150,8 +148,8 @@ def unpack_ids(words: np.ndarray, n: int) -> np.ndarray:
     counts[payload] = 1
     start = np.cumsum(counts) - counts
     out = np.zeros(int(counts.sum()), np.uint64)
-    for k, width in enumerate(WIDTHS):
-        mine = (selector == k) & ~payload
+    for k in np.unique(selector[selector != ESCAPE]).tolist():
+        width, mine = WIDTHS[k], (selector == k) & ~payload
         word, to = words[mine], start[mine]
         for i in range(60 // width):
             out[to + i] = word >> np.uint64(i * width) & np.uint64((1 << width) - 1)
@@ -164,7 +162,7 @@ def _write_blocks(tokenizer_path: str, end_id: int):
         shard = TaskContext.get().partitionId()
         encode = _encoder(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
-        first = 0
+        first, size = 0, 0
         docs: list[int | None] = []
         lengths: list[int] = []
         held: list[bytes] = []
@@ -173,7 +171,7 @@ def _write_blocks(tokenizer_path: str, end_id: int):
             words = pack_ids(np.frombuffer(b"".join(held), "<u4"))
             return pa.RecordBatch.from_pydict({
                 "shard": pa.array([shard], pa.int32()), "first_id": pa.array([first], pa.int64()),
-                "n_ids": pa.array([sum(lengths)], pa.int64()),
+                "n_ids": pa.array([size], pa.int64()),
                 "doc_ids": pa.array([docs], pa.list_(pa.int64())),
                 "lengths": pa.array([lengths], pa.list_(pa.int64())),
                 "words": pa.array([words.astype("<u8").tobytes()], pa.binary())})
@@ -184,10 +182,11 @@ def _write_blocks(tokenizer_path: str, end_id: int):
                 docs.append(doc.as_py())
                 held.append(ids + end)
                 lengths.append(len(ids) // 4 + 1)
-                if sum(lengths) >= BLOCK_IDS:
+                size += lengths[-1]
+                if size >= BLOCK_IDS:
                     yield block()
-                    first += sum(lengths)
-                    docs, lengths, held = [], [], []
+                    first += size
+                    docs, lengths, held, size = [], [], [], 0
         if docs:
             yield block()
 
