@@ -30,7 +30,7 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Codes of a text's n-grams and how often each occurs; none without letters."""
     plain = f" {NOT_LETTERS.sub(' ', text.lower()).strip()} "
-    if plain == "  ":
+    if not any(map(str.isalpha, plain)):  # signs such as ½ are left, but are no letters
         return np.empty(0, np.int64), np.empty(0, np.int64)
     one = np.frombuffer(plain.encode("utf-32-le"), "<u4").astype(np.int64)
     two = one[:-1] << 21 | one[1:]

@@ -37,6 +37,10 @@ def test_language_of_odd_rows(odd_documents, documents):
     found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(odd_documents).collect()}
     assert found[1] == found[2] == found[3] == ("und", 0.0) and found[4][0] == "en"
     assert language.identify_languages(documents([])).count() == 0
+    signs = documents([(i, t, "en", "a") for i, t in enumerate(["½", "²", "①", "12 !", "é ½"])] + [
+        (i, "some words", "en", "a") for i in range(5, 50)])
+    predicted = {r.doc_id: r.lang_pred for r in language.identify_languages(signs).collect()}
+    assert [predicted[i] for i in range(5)] == ["und"] * 4 + ["en"]
 
 
 def test_license_phrases_and_notices(documents, odd_documents):
