@@ -17,13 +17,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import (
-    approximate, batch, customers, detail, dimensions, generate, models, quality, reports, sales,
-    upkeep,
+    approximate, audiences, batch, customers, detail, dimensions, generate, models, quality, reports,
+    sales, upkeep,
 )
 from marquee.schema import CINEMA_DT
 from marquee.session import run_folder
 from marquee.sources import jdbc, text_export, warehouse
-from marquee.sources.star import read_star, table_path
+from marquee.sources.star import read_star, stored_form, stored_forms, table_path
 
 
 # --- the eight reports -------------------------------------------------------
@@ -377,28 +377,28 @@ def seeded_uniform(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def generate_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """200,000 synthetic customers; no table is read."""
-    return generate.generate_customer_dimension(spark, 200_000)
+    """200,000 synthetic customers, with the column types of the folder's customer_dt."""
+    return generate.in_form_of(generate.generate_customer_dimension(spark, 200_000), stored_form(spark, source_dir, "customer_dt"))
 
 
 def generate_movie_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """5,000 synthetic movies; no table is read."""
-    return generate.generate_movie_dimension(spark, 5_000)
+    """5,000 synthetic movies, with the column types of the folder's movie_dt."""
+    return generate.in_form_of(generate.generate_movie_dimension(spark, 5_000), stored_form(spark, source_dir, "movie_dt"))
 
 
 def generate_cinema_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """300 synthetic cinemas; no table is read."""
-    return generate.generate_cinema_dimension(spark, 300)
+    """300 synthetic cinemas, with the column types of the folder's cinema_dt."""
+    return generate.in_form_of(generate.generate_cinema_dimension(spark, 300), stored_form(spark, source_dir, "cinema_dt"))
 
 
 def generate_promotion_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """200 synthetic promotions; no table is read."""
-    return generate.generate_promotion_dimension(spark, 200)
+    """200 synthetic promotions, with the column types of the folder's promotion_dt."""
+    return generate.in_form_of(generate.generate_promotion_dimension(spark, 200), stored_form(spark, source_dir, "promotion_dt"))
 
 
 def generate_showing_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 72 synthetic show slots; no table is read."""
-    return generate.generate_showing_dimension(spark, 72)
+    """The 72 synthetic show slots, with the column types of the folder's showing_dt."""
+    return generate.in_form_of(generate.generate_showing_dimension(spark, 72), stored_form(spark, source_dir, "showing_dt"))
 
 
 def generate_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -409,12 +409,19 @@ def generate_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def populate_synthetic_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A synthetic warehouse of the default sizes in a new folder; the count audit row."""
-    return warehouse.populate_synthetic_warehouse(spark, run_folder(spark, "synthetic-warehouse"))
+    """A synthetic warehouse of the default sizes in a new folder, with the column types
+    of the source folder's tables; the count audit row."""
+    return warehouse.populate_synthetic_warehouse(
+        spark, run_folder(spark, "synthetic-warehouse"), forms=stored_forms(spark, source_dir))
 
 
 # --- estimates and models ------------------------------------------------------
 
+def similar_movies_by_audience(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each movie, the five movies whose customers overlap its own most."""
+    return audiences.similar_movies_by_audience(read_star(spark, source_dir))
+
+
 def approx_distinct_customers_by_city_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per city and year, transactions and an HLL estimate of distinct customers."""
     return approximate.approx_distinct_customers_by_city_year(read_star(spark, source_dir))

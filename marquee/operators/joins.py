@@ -36,6 +36,14 @@ def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, list[str]]],
     return out
 
 
+def absent_keys(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null ``key`` values of the fact that have no dimension row.
+
+    Only distinct keys are shuffled, not the fact's rows.
+    """
+    return fact.select(key).where(F.col(key).isNotNull()).distinct().join(dim.select(key), key, "left_anti")
+
+
 def orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose non-null ``key`` has no dimension row (left anti join)."""
     keys = dim.select(key).where(F.col(key).isNotNull())

@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.keys import value_ranges
+from marquee.session import shared_dir
+
 
 def _window(keys: Sequence[str], measure: str):
     return Window.partitionBy(*keys).orderBy(F.col(measure).desc_nulls_first())
@@ -24,6 +27,30 @@ def rank_within(df: DataFrame, keys: Sequence[str], measure: str, name: str) ->
     return df.withColumn(name, F.rank().over(_window(keys, measure)).cast("bigint"))
 
 
+def rank_overall(df: DataFrame, measure: str, name: str) -> DataFrame:
+    """Adds ``name``: 1 + the number of all rows with a strictly greater measure, a
+    null counting as greatest, as bigint.
+
+    Equal to ``rank_within`` without keys, but no task sees more than a range of
+    the distinct values: each counts its own rows, and the rows of the ranges
+    above are added. Ties are one value, so they never stand across a cut.
+    """
+    shared_dir(df.sparkSession)  # checkpoints need the shared folder
+    df = df.checkpoint()
+    values = df.groupBy(F.col(measure).alias("__value")).agg(F.count(F.lit(1)).alias("__n"))
+    in_range = value_ranges(values.where(F.col("__value").isNotNull()).select("__value"), "__value")
+    ranged = values.withColumn("__range", F.when(F.col("__value").isNotNull(), in_range))
+    # One row per range from here on; nulls are a range of their own, the highest.
+    above = Window.orderBy(F.col("__range").desc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("__range").agg(F.sum("__n").alias("__rows")).select(
+        F.col("__range").alias("__of"), F.coalesce(F.sum("__rows").over(above), F.lit(0)).alias("__above"))
+    higher = _window(["__range"], "__value").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (ranged.withColumn("__higher", F.coalesce(F.sum("__n").over(higher), F.lit(0)))
+             .join(F.broadcast(offsets), F.col("__range").eqNullSafe(F.col("__of")))
+             .select("__value", (F.col("__above") + F.col("__higher") + 1).cast("bigint").alias(name)))
+    return df.join(ranks, F.col(measure).eqNullSafe(F.col("__value"))).drop("__value")
+
+
 def dense_rank_within(df: DataFrame, keys: Sequence[str], measure: str, name: str) -> DataFrame:
     """Adds ``name``: the dense rank by measure descending (1, 1, 2)."""
     return df.withColumn(name, F.dense_rank().over(_window(keys, measure)))

@@ -15,6 +15,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.bands import (
     age_group, approx_age_years, day_period, hall_size, time_of_day,
@@ -95,6 +96,15 @@ def postal_address(prefix: str, seed: int) -> Column:
                        F.concat_ws(" ", state, zip_code))
 
 
+def in_form_of(generated: DataFrame, form: T.StructType) -> DataFrame:
+    """Generated rows with the types that a stored table has for the same columns.
+
+    Derived columns that the table lacks are kept as they are.
+    """
+    types = {f.name: f.dataType for f in generated.schema.fields} | {f.name: f.dataType for f in form.fields}
+    return generated.select(*[F.col(c).cast(types[c]).alias(c) for c in generated.columns])
+
+
 def generate_customer_dimension(spark: SparkSession, n: int = 200_000, seed: int = 42,
                                 as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """n customers keyed 1..n with invented names and addresses, birth dates

@@ -8,6 +8,7 @@ no dimension row. These jobs measure and repair that before the reports run.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from marquee.functions.calendar import (
 )
 from marquee.functions.text import canonical_spelling
 from marquee.operators.dedupe import first_arrival
-from marquee.operators.joins import orphans
+from marquee.operators.joins import absent_keys, orphans
 from marquee.schema import BROWSERS, PAYMETHODS, PAYMETHODS_OFFLINE, PAYMETHODS_ONLINE
+from marquee.session import run_folder
 from marquee.sources.star import Star
 
 FACT_FIELDS = ["transaction_id", "date_key", "customer_key", "movie_key", "cinema_key",
@@ -196,11 +198,18 @@ SELECT * FROM (
 """
 
 
-def _has_key(fact: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
-    # Dimension keys are unique; without an aggregate on this side, adaptive
-    # execution can split the join at keys that hold much of the fact.
-    keys = dim.select(key).where(F.col(key).isNotNull()).withColumn(flag, F.lit(True))
-    return fact.join(keys, key, "left")
+def _absent_keys(star: Star) -> DataFrame:
+    """(dimension, dimension_key) of keys that sales use without a dimension row.
+
+    Written to a folder of its own, so that Spark knows the table's size before
+    it plans the joins with it: few such keys, as is usual, are broadcast.
+    """
+    found = [absent_keys(star.fact, getattr(star, name), key).select(
+        F.lit(name).alias("dimension"), F.col(key).alias("dimension_key")) for name, key in _DIMENSIONS]
+    spark = star.fact.sparkSession
+    folder = run_folder(spark, "absent-keys")
+    reduce(DataFrame.union, found).write.parquet(folder)
+    return spark.read.schema("dimension string, dimension_key bigint").parquet(folder)
 
 
 def fact_rule_violation(star: Star) -> DataFrame:
@@ -213,8 +222,10 @@ def fact_rule_violation(star: Star) -> DataFrame:
     for the channel. Text compares exactly.
     """
     f = star.fact
+    absent = _absent_keys(star)
     for dim_name, key in _DIMENSIONS:
-        f = _has_key(f, getattr(star, dim_name), key, f"__has_{dim_name}")
+        f = f.join(absent.where(F.col("dimension") == dim_name).select(
+            F.col("dimension_key").alias(key), F.lit(True).alias(f"__no_{dim_name}")), key, "left")
     t, p = F.col("tickets_sold"), F.col("total_price")
     online = F.col("is_online")
     browser_ok = F.when(online, F.coalesce(F.col("browser").isin(BROWSERS), F.lit(False))) \
@@ -223,8 +234,7 @@ def fact_rule_violation(star: Star) -> DataFrame:
     pay_ok = F.coalesce(F.when(online, pay.isin(PAYMETHODS_ONLINE))
                         .otherwise(pay.isin(PAYMETHODS_OFFLINE)), F.lit(False))
     reason = F.lit(None).cast("string")
-    checks = [(F.col(k).isNotNull() & F.col(f"__has_{d}").isNull(), f"orphan_{d}")
-              for d, k in _DIMENSIONS]
+    checks = [(F.col(f"__no_{d}").isNotNull(), f"orphan_{d}") for d, _ in _DIMENSIONS]
     checks += [
         (t.isNull() | ~t.between(1, 6), "bad_tickets"),
         (p.isNull() | (p < t * F.lit(6)) | (p > t * F.lit(30)), "bad_price"),
@@ -233,7 +243,7 @@ def fact_rule_violation(star: Star) -> DataFrame:
     ]
     for cond, name in reversed(checks):
         reason = F.when(F.coalesce(cond, F.lit(True)), F.lit(name)).otherwise(reason)
-    return f.withColumn("reason", reason).drop(*[f"__has_{d}" for d, _ in _DIMENSIONS])
+    return f.withColumn("reason", reason).drop(*[f"__no_{d}" for d, _ in _DIMENSIONS])
 
 
 def validate_fact_rows(star: Star) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.bands import age_group, age_years, day_period, hall_size
 from marquee.functions.calendar import is_weekend, sale_date, sale_year
-from marquee.operators.ranking import rank_within, top_n_per_group
+from marquee.operators.ranking import rank_overall, rank_within, top_n_per_group
 from marquee.operators.series import exponential_smoothing, moving_average, weekly_totals
 from marquee.schema import MONEY_SUM
 from marquee.sources.star import Star
@@ -416,7 +416,7 @@ def cast_member_sales_rank(star: Star) -> DataFrame:
     """People in the movies' casts, ranked by the sales of the movies they appear in.
 
     Sales are summed per movie before the casts are listed, so a large cast
-    never multiplies sale rows. The ranking sees one row per person.
+    never multiplies sale rows. The ranking works on ranges of totals.
     """
     per_movie = star.fact.groupBy("movie_key").agg(
         F.sum("tickets_sold").alias("tickets"), F.sum("total_price").alias("total_sales"))
@@ -426,7 +426,7 @@ def cast_member_sales_rank(star: Star) -> DataFrame:
         F.count_distinct("movie_key").alias("movie_count"),
         F.sum("tickets").cast("bigint").alias("tickets"),
         F.sum("total_sales").cast(MONEY_SUM).alias("total_sales"))
-    return rank_within(totals, [], "total_sales", "sales_rank")
+    return rank_overall(totals, "total_sales", "sales_rank")
 
 
 CAST_MEMBER_SALES_RANK_SQL = """

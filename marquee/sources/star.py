@@ -10,10 +10,15 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from marquee.schema import RAW_SCHEMAS
 
 
+#: Raw tables that a warehouse is built from.
+WAREHOUSE_SOURCES = ["customer_dt", "movie_dt", "cinema_dt", "promotion_dt", "showing_dt", "transaction_ft"]
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -23,6 +28,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def stored_form(spark: SparkSession, folder: str, name: str) -> T.StructType:
+    """Columns and types of a raw table as its files have them."""
+    return spark.read.parquet(table_path(folder, name)).schema
+
+
+def stored_forms(spark: SparkSession, folder: str) -> dict[str, T.StructType]:
+    """The same of all tables that a warehouse is built from, by name."""
+    return {name: stored_form(spark, folder, name) for name in WAREHOUSE_SOURCES}
+
+
 class Star:
     """The sales fact, five dimensions, refund links and raw text export of one folder.
 

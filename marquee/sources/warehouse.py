@@ -225,12 +225,14 @@ def populate_synthetic_warehouse(spark: SparkSession, warehouse: str, seed: int
                                  as_of: _dt.date = dimensions.DEFAULT_AS_OF,
                                  customers: int = 200_000, movies: int = 5_000,
                                  cinemas: int = 300, promotions: int = 200, showings: int = 72,
-                                 facts: int = 1_000_000) -> DataFrame:
+                                 facts: int = 1_000_000,
+                                 forms: dict[str, T.StructType] | None = None) -> DataFrame:
     """Generates a synthetic star of the given sizes into a new warehouse.
 
     Refuses a warehouse whose fact has rows. The calendar covers 2014-2026;
     the fact samples its keys from the dimensions as written, and is
-    partitioned by sale_year. Returns the count audit row.
+    partitioned by sale_year. ``forms`` names the column types that tables
+    should have, such as those of an existing source. Returns the count audit row.
     """
     from marquee.plans import generate as g
     shared_dir(spark)  # checkpoints need the shared folder
@@ -251,7 +253,10 @@ def populate_synthetic_warehouse(spark: SparkSession, warehouse: str, seed: int
             dim("customer_dt"), dim("movie_dt"), dim("cinema_dt"), dim("promotion_dt"),
             dim("showing_dt"), facts, seed).checkpoint(),
     }
-    return load_tables(spark, tables, warehouse)
+    def formed(table: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: g.in_form_of(build(), forms[table]) if table in (forms or {}) else build()
+
+    return load_tables(spark, {t: formed(t, build) for t, build in tables.items()}, warehouse)
 
 
 POPULATE_SYNTHETIC_WAREHOUSE_SQL = """

@@ -118,6 +118,14 @@ def test_fact_samples_sparse_keys(spark):
     assert keys == {5, 17, 99, 1000}
 
 
+def test_generated_rows_take_the_types_of_a_stored_table(spark):
+    form = spark.createDataFrame([], "customer_key int, dob timestamp, name string").schema
+    rows = g.in_form_of(g.generate_customer_dimension(spark, 10), form)
+    types = dict(rows.dtypes)
+    assert (types["customer_key"], types["dob"], types["customer_id"]) == ("int", "timestamp", "bigint")
+    assert rows.columns[-1] == "age_group" and rows.where("customer_key IS NULL").count() == 0
+
+
 def test_populate_synthetic_warehouse(spark, scratch):
     target = f"{scratch}/wh"
     audit = warehouse.populate_synthetic_warehouse(
