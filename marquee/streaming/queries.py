@@ -2,10 +2,10 @@
 
 * ``ingest_transactions`` appends first arrivals to the fact. Duplicate
   detection reads the fact itself instead of keeping every transaction id in
-  streaming state: each micro-batch is deduplicated, the fact's ids are
-  probed with the batch's ids (a semi join the small batch side can
-  broadcast, so stored ids are scanned but never shuffled), and only unseen
-  sales are appended. The fact is the state, so state never outgrows the
+  streaming state: each micro-batch is deduplicated, the ids of those fact
+  files that may hold the batch's ids are probed with them (a semi join the
+  small batch side can broadcast, so stored ids are never shuffled), and only
+  unseen sales are appended. The fact is the state, so state never outgrows the
   table, and a replayed batch after a crash finds its rows already there and
   appends nothing (idempotent, exactly-once in effect).
 * Running totals (weekly, daily on-time, city browsers, top titles) are
@@ -31,7 +31,7 @@ from marquee.plans.quality import FACT_FIELDS
 from marquee.schema import MONEY_SUM
 from marquee.session import exists, hadoop_path
 from marquee.sources import text_export
-from marquee.sources.warehouse import stored_ids
+from marquee.sources.id_ranges import stored_ids_near
 
 ON_TIME_MICROS = 48 * 3_600_000_000
 
@@ -41,11 +41,6 @@ def _sales(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("transaction_id").isNotNull())
 
 
-def _known_ids(spark: SparkSession, fact_dir: str, base: DataFrame | None) -> DataFrame:
-    stored = stored_ids(spark, fact_dir)
-    return stored if base is None else stored.unionByName(base.select("transaction_id"))
-
-
 def ingest_transactions(stream: DataFrame, fact_dir: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Starts appending each arriving sale not seen before to the fact at
@@ -53,12 +48,15 @@ def ingest_transactions(stream: DataFrame, fact_dir: str, checkpoint: str,
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        firsts = first_arrival(_sales(batch).select(*FACT_FIELDS))
-        seen = _known_ids(spark, fact_dir, None).join(
-            firsts.select("transaction_id"), "transaction_id", "left_semi").distinct()
-        fresh = firsts.join(seen, "transaction_id", "left_anti")
-        (fresh.select(*FACT_FIELDS, sale_year().alias("sale_year"))
-         .write.mode("append").partitionBy("sale_year").parquet(fact_dir))
+        firsts = first_arrival(_sales(batch).select(*FACT_FIELDS)).persist()
+        try:
+            ids = firsts.select("transaction_id")
+            seen = stored_ids_near(spark, fact_dir, ids).join(ids, "transaction_id", "left_semi").distinct()
+            fresh = firsts.join(seen, "transaction_id", "left_anti")
+            (fresh.select(*FACT_FIELDS, sale_year().alias("sale_year"))
+             .write.mode("append").partitionBy("sale_year").parquet(fact_dir))
+        finally:
+            firsts.unpersist()
 
     return (stream.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
@@ -217,7 +215,10 @@ def text_export_ingest(lines: DataFrame, fact_dir: str, quarantine_dir: str, che
                 bad = bad.join(done, ["source_file", "line_no"], "left_anti")
             bad.write.mode("append").parquet(quarantine_dir)
             good = parsed.where(F.col("reason").isNull()).drop("line", "reason")
-            fresh = text_export.new_sales(good, _known_ids(spark, fact_dir, base_fact))
+            stored = stored_ids_near(spark, fact_dir, good.select("transaction_id"))
+            if base_fact is not None:
+                stored = stored.unionByName(base_fact.select("transaction_id"))
+            fresh = text_export.new_sales(good, stored)
             fresh.write.mode("append").partitionBy("sale_year").parquet(fact_dir)
         finally:
             parsed.unpersist()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.schema import CINEMA_DT, FACT_TEXT_LINES, TRANSACTION_FT
 from marquee.sources import text_export
+from marquee.sources.id_ranges import files_near, stored_ids_near
 from marquee.sources.star import read_star
 from marquee.streaming import queries as q
 from marquee.streaming.sources import export_file_arrivals, sale_arrivals
@@ -57,6 +58,28 @@ def test_ingest_survives_restart(spark, scratch):
     assert out.where("transaction_id = 4").first().sale_year == 2018
 
 
+def test_new_ids_open_few_fact_files(spark, scratch):
+    fact = f"{scratch}/fact"
+
+    def ids(*values):
+        return spark.createDataFrame([(v,) for v in values], "transaction_id long")
+
+    def append(low):
+        rows = spark.range(low, low + 100, 1, 1).selectExpr("id AS transaction_id", "2014 + id % 2 AS sale_year")
+        rows.write.mode("append").partitionBy("sale_year").parquet(fact)
+
+    assert files_near(spark, fact, ids(5)) == []
+    for batch in range(8):
+        append(batch * 100)
+    assert len(files_near(spark, fact, ids(900, 901))) == 0
+    append(800)  # not in the table of ranges yet, as after a stop
+    assert len(files_near(spark, fact, ids(*range(900, 950)))) == 0
+    assert len(files_near(spark, fact, ids(*range(900, 950), 120))) == 2
+    assert len(files_near(spark, fact, ids(0, 850, None))) == 3  # odd ids of the first batch start at 1
+    near = stored_ids_near(spark, fact, ids(850, 10_000))
+    assert near.count() == 100 and near.where("transaction_id = 850").count() == 1
+
+
 def test_running_totals_count_every_row(spark, scratch):
     arrivals = f"{scratch}/in"
     _stage(spark, arrivals, _batches())
