@@ -353,6 +353,11 @@ def update_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return upkeep.update_warehouse(spark, read_star(spark, source_dir), run_folder(spark, "warehouse"))
 
 
+def daily_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per cinema and day, kept by a new warehouse through a load and a merge."""
+    return upkeep.daily_sales_rollup(spark, read_star(spark, source_dir), run_folder(spark, "warehouse"))
+
+
 def append_missing_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loads a new warehouse and gives each sale key without a dimension row a
     placeholder row; the appended keys."""

@@ -338,8 +338,8 @@ def late_arrival_profile(star: Star) -> DataFrame:
     The percentile is exact: the delay at rank ceil(0.99 n) of the month. It is
     found in two passes so no month is ever sorted in one task: a histogram of
     whole-second delays (bounded by the spread of delays, not by row count)
-    locates the second holding that rank, and only the rows of that second are
-    ranked.
+    locates the second holding that rank, and the delays of that second are
+    counted: at most a million different ones, however many rows share one.
     """
     f = star.fact
     delay = F.unix_micros("loaded_at") - F.unix_micros("sold_at")
@@ -363,9 +363,9 @@ def late_arrival_profile(star: Star) -> DataFrame:
         "sale_month", "sec", (target - (F.col("cum") - F.col("n"))).alias("pos"))
     # One chosen second per month: bounded by the number of months.
     inside = base.withColumn("sec", second).join(F.broadcast(chosen), ["sale_month", "sec"])
-    ranked = inside.withColumn("r", F.row_number().over(
-        Window.partitionBy("sale_month").orderBy("delay")))
-    p99 = ranked.where(F.col("r") == F.col("pos")).select(
+    upto = F.sum("n").over(month_w.orderBy("delay").rowsBetween(Window.unboundedPreceding, 0))
+    counted = inside.groupBy("sale_month", "pos", "delay").agg(F.count(F.lit(1)).alias("n")).withColumn("upto", upto)
+    p99 = counted.where((F.col("upto") >= F.col("pos")) & (F.col("upto") - F.col("n") < F.col("pos"))).select(
         "sale_month", (F.col("delay") / F.lit(_MICROS_PER_HOUR)).alias("p99_delay_hours"))
     return summary.join(p99, "sale_month", "left").select(
         "sale_month", "rows", "late_rows", "early_rows", "max_delay_hours", "p99_delay_hours")

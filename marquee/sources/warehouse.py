@@ -23,6 +23,7 @@ from marquee.plans import dimensions
 from marquee.plans.quality import FACT_FIELDS
 from marquee.schema import FACT_ROWS_PER_FILE
 from marquee.session import exists, shared_dir
+from marquee.sources.daily_sales import update_daily_sales
 from marquee.sources.star import Star
 
 LOAD_ORDER = ["date_dt", "customer_dt", "movie_dt", "cinema_dt", "promotion_dt", "showing_dt",
@@ -167,7 +168,7 @@ def load_tables(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]],
     A fresh load refuses a warehouse whose fact has rows. With ``resume``,
     tables already marked complete are kept and the rest are (re)written,
     replacing whatever a stopped run left; a warehouse whose fact is complete
-    is refused like a second load.
+    is refused like a second load. The table of daily sales is brought up to date.
     """
     if resume:
         if _is_complete(spark, warehouse, "transaction_ft"):
@@ -178,6 +179,7 @@ def load_tables(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]],
         if resume and _is_complete(spark, warehouse, table):
             continue
         write_table(tables[table](), warehouse, table)
+    update_daily_sales(spark, warehouse)
     return audit_counts(spark, warehouse)
 
 

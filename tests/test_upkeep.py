@@ -5,9 +5,10 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
-from marquee.plans import upkeep
-from marquee.sources import jdbc, warehouse
+from marquee.plans import reports, upkeep
+from marquee.sources import daily_sales, jdbc, warehouse
 from marquee.sources.star import read_star
 from marquee.sources.text_export import parse_fact_text_lines
 
@@ -24,6 +25,31 @@ def test_update_is_the_same_from_any_state(spark, odd, scratch):
     assert first["transaction_ft"] == ids
 
 
+def test_daily_sales_follow_the_fact(spark, odd, scratch):
+    star, target = read_star(spark, odd), f"{scratch}/warehouse"
+    upkeep.update_warehouse(spark, star, target)
+
+    def recount():
+        return spark.read.parquet(f"{target}/transaction_ft").groupBy("cinema_key", "date_key").agg(
+            F.count("*").alias("txn_count"), F.sum("tickets_sold").alias("tickets"),
+            F.sum("total_price").cast("decimal(22,2)").alias("total_sales"))
+
+    def in_step():
+        kept = daily_sales.read_daily_sales(spark, target)
+        return kept.exceptAll(recount()).isEmpty() and recount().exceptAll(kept).isEmpty()
+
+    assert in_step() and daily_sales.update_daily_sales(spark, target) == []
+    # An addition that stopped before its update is made up for, and only its year is recounted.
+    spark.read.parquet(f"{target}/transaction_ft").where("sale_year = 2018").limit(3).write.mode(
+        "append").partitionBy("sale_year").parquet(f"{target}/transaction_ft")
+    assert not in_step() and daily_sales.update_daily_sales(spark, target) == [2018] and in_step()
+    sales, days = warehouse.read_warehouse(spark, target), daily_sales.daily_star(spark, target)
+    for report, given in [(reports.cinema_sales_rank, {"year": 2019}), (reports.top_cinemas_by_city, {"n": 2}),
+                          (reports.weekly_sales_moving_avg, {}), (reports.top_moving_avg_weeks, {"k": 9}),
+                          (reports.city_peak_moving_avg, {"first_year": 2016})]:
+        assert report(days, **given).collect() == report(sales, **given).collect()
+
+
 def test_placeholder_rows_complete_the_dimensions(spark, odd, scratch):
     star = read_star(spark, odd)
     target = f"{scratch}/warehouse"
