@@ -1,9 +1,9 @@
 """How the word use of each source departs from that of its language.
 
-Each language counts its own vocabulary: a document's terms are qualified by
-its language, and ``CountVectorizer`` turns them into exact sparse vectors over
-all terms that enough documents of that language hold. The vectors are summed
-per language and source, and the sums are compared
+Each language has its own vocabulary: a document's terms are qualified by its
+language, and ``CountVectorizer`` finds all terms that enough documents of that
+language hold. Over these, each document is an exact sparse vector of counts.
+The vectors are summed per language and source, and the sums are compared
 
 * with those of the whole language, which shows the terms a source overuses,
 * with those of every other source of the language.
@@ -17,15 +17,17 @@ one vectorizer of its own, so more slices add no further passes over the texts.
 from __future__ import annotations
 
 import math
-import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,17 +48,25 @@ BLOCK_TERMS = 8_192
 #: Shares of use are whole numbers out of this many.
 SCALE = 1_000_000_000
 
-#: Letters and everything beyond ASCII, in lower-cased UTF-8.
-TERM = re.compile(rb"[a-z\x80-\xff]+")
+#: Lower-cases ASCII letters and turns all other ASCII characters into spaces.
+TERM_BYTES = bytes(c if c >= 128 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256))
+#: Documents whose terms are held as Python objects, and summed cells a task holds.
+STEP_DOCUMENTS = 256
+HELD_CELLS = 1_000_000
 GROUP = ["lang", "source"]
 
 
+def _terms(text: bytes) -> list[bytes]:
+    """Runs of letters and characters beyond ASCII, in lower-cased UTF-8."""
+    return text.translate(TERM_BYTES).split()
+
+
 def _sizing_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, term) once per document, for a hash-chosen share of all terms."""
     for batch in batches:
         langs, terms = [], []
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-            found = [t for t in set(TERM.findall(text.lower())) if zlib.crc32(t) % SIZING_SHARE == 0]
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+            found = [t for t in set(_terms(text.as_py())) if zlib.crc32(t) % SIZING_SHARE == 0]
             terms += found
             langs += [lang] * len(found)
         yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(terms, pa.binary())], ["lang", "term"])
@@ -68,39 +78,70 @@ def slices_needed(texts: DataFrame) -> int:
     return math.ceil(sample.where(F.col("count") >= MIN_DOCUMENTS).count() * SIZING_SHARE / SLICE_TERMS) or 1
 
 
+def _dealt(terms: list[bytes], slices: int) -> dict[int, Counter]:
+    """The terms of a document by slice, each with its number of occurrences."""
+    counts = Counter(terms)
+    if slices == 1:
+        return {0: counts} if counts else {}
+    dealt: dict[int, Counter] = defaultdict(Counter)
+    for term, count in counts.items():
+        dealt[zlib.crc32(term) % slices][term] = count
+    return dealt
+
+
 def _sliced_terms(slices: int):
-    """Documents as (lang, source, slice, terms), terms qualified by their language."""
+    """Documents as (lang, source, slice, terms, counts); terms are qualified by their language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple] = []
-            for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
-                prefix = lang.encode() + b" "
-                dealt = defaultdict(list)
-                if slices == 1:
-                    dealt[0] = [prefix + t for t in TERM.findall(text.lower())]
-                else:
-                    for term in TERM.findall(text.lower()):
-                        dealt[zlib.crc32(term) % slices].append(prefix + term)
-                rows.extend((lang, source, number, terms) for number, terms in dealt.items())
-            columns = zip(*rows) if rows else [[]] * 4
-            types = [pa.string(), pa.string(), pa.int32(), pa.list_(pa.binary())]
-            arrays = [pa.array(c, t) for c, t in zip(columns, types)]
-            arrays[3] = arrays[3].cast(pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays(arrays, [*GROUP, "slice", "terms"])
+        for whole in batches:
+            for first in range(0, whole.num_rows, STEP_DOCUMENTS):
+                batch = whole.slice(first, STEP_DOCUMENTS)
+                rows: list[tuple] = []
+                for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
+                    prefix = quote(lang, safe="").encode() + b" "
+                    rows.extend((lang, source, number, prefix + (b"\n" + prefix).join(counts), counts.values())
+                                for number, counts in _dealt(_terms(text), slices).items())
+                *keys, lines, counts = zip(*rows) if rows else [[]] * 5
+                keys = [pa.array(c, t) for c, t in zip(keys, (pa.string(), pa.string(), pa.int32()))]
+                terms = pc.split_pattern(pa.array(lines, pa.binary()).cast(pa.string()), "\n")
+                numbers = pa.array(np.fromiter(chain.from_iterable(counts), np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [*keys, terms, pa.ListArray.from_arrays(terms.offsets, numbers)], [*GROUP, "slice", "terms", "counts"])
 
     return run
 
 
-def _vector_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, source, at, count): the sparse vectors of each batch, summed per group."""
-    for batch in batches:
-        vectors = batch.column("vector")
-        at, values = vectors.field("indices"), vectors.field("values")
-        rows = pa.compute.list_parent_indices(at)
-        cells = pa.table({**{c: batch.column(c).take(rows) for c in GROUP}, "at": at.flatten(),
-                          "count": values.flatten().cast(pa.int64())})
-        sums = cells.group_by([*GROUP, "at"]).aggregate([("count", "sum")])
-        yield from sums.select([*GROUP, "at", "count_sum"]).rename_columns([*GROUP, "at", "count"]).to_batches()
+def _vector_sums(vocabulary: pa.Array):
+    """(lang, source, at, count): the sparse vectors of a task's documents, summed per group.
+
+    ``at`` is a term's place in the vocabulary.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def out(vectors: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+            if vectors:
+                sums = pa.concat_tables(vectors).group_by(["group", "at"]).aggregate([("count", "sum")])
+                keys = [pa.array(c, pa.string()).take(sums["group"]) for c in zip(*groups)]
+                yield from pa.table([*keys, sums["at"], sums["count_sum"]], [*GROUP, "at", "count"]).to_batches()
+
+        groups: dict[tuple[str, str], int] = {}
+        found, held = [], 0
+        for whole in batches:
+            for first in range(0, whole.num_rows, 4 * STEP_DOCUMENTS):
+                batch = whole.slice(first, 4 * STEP_DOCUMENTS)
+                terms = batch.column("terms")
+                named = zip(*(batch.column(c).to_pylist() for c in GROUP))
+                group = pa.array([groups.setdefault(g, len(groups)) for g in named], pa.int32())
+                vectors = pa.table({
+                    "group": group.take(pc.list_parent_indices(terms)),
+                    "at": pc.index_in(terms.flatten(), vocabulary),
+                    "count": batch.column("counts").flatten().cast(pa.int64())})
+                found.append(vectors.filter(pc.is_valid(vectors["at"])))
+                held += found[-1].num_rows
+                if held > HELD_CELLS:
+                    yield from out(found)
+                    found, held = [], 0
+        yield from out(found)
+
+    return run
 
 
 def term_counts(texts: DataFrame) -> DataFrame:
@@ -108,23 +149,22 @@ def term_counts(texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     slices = slices_needed(texts)
     folder = run_folder(spark, "terms")
-    sliced = texts.mapInArrow(_sliced_terms(slices), "lang string, source string, slice int, terms array<string>")
-    sliced.write.partitionBy("slice").parquet(folder)
+    columns = "lang string, source string, slice int, terms array<string>, counts array<int>"
+    texts.mapInArrow(_sliced_terms(slices), columns).write.partitionBy("slice").parquet(folder)
     found = []
     for number in range(slices):
-        part = spark.read.schema("lang string, source string, terms array<string>, slice int").parquet(folder).where(
-            F.col("slice") == number)
+        part = spark.read.schema(columns).parquet(folder).where(F.col("slice") == number)
         if part.isEmpty():
             continue
-        counter = CountVectorizer(inputCol="terms", outputCol="vector", minDF=MIN_DOCUMENTS, vocabSize=2**31 - 1)
-        model = counter.fit(part)
-        sums = model.transform(part).select(*GROUP, "vector").mapInArrow(
-            _vector_sums, "lang string, source string, at int, count long").groupBy(*GROUP, "at").agg(
+        # Each document names a term once here, so only its number of documents counts.
+        model = CountVectorizer(inputCol="terms", minDF=MIN_DOCUMENTS, vocabSize=2**31 - 1).fit(part)
+        vocabulary = pa.array(model.vocabulary, pa.string())
+        sums = part.select(*GROUP, "terms", "counts").mapInArrow(
+            _vector_sums(vocabulary), "lang string, source string, at int, count long").groupBy(*GROUP, "at").agg(
             F.sum("count").alias("count"))
-        vocabulary = [t.rpartition(" ")[2] for t in model.vocabulary]
-        terms = spark.createDataFrame(pd.DataFrame({
-            "at": np.arange(len(vocabulary), dtype=np.int32), "term": pd.Series(vocabulary, dtype=object)}),
-            "at int, term string")
+        terms = spark.createDataFrame(pa.table({
+            "at": pa.array(np.arange(len(vocabulary), dtype=np.int32)),
+            "term": pc.list_element(pc.split_pattern(vocabulary, " "), 1)}))
         found.append(cut(sums.join(terms, "at").select(
             *GROUP, (F.lit(number << 32) + F.col("at")).alias("term_id"), "term", "count")))
     empty = spark.createDataFrame([], "lang string, source string, term_id long, term string, count long")
