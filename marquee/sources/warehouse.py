@@ -11,8 +11,10 @@ and nothing else; a restart replaces the incomplete table only.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,7 @@ from marquee.operators.dedupe import first_arrival
 from marquee.plans import dimensions
 from marquee.plans.quality import FACT_FIELDS
 from marquee.schema import FACT_ROWS_PER_FILE
-from marquee.session import exists, shared_dir
+from marquee.session import exists, hadoop_path, shared_dir
 from marquee.sources.daily_sales import update_daily_sales
 from marquee.sources.star import Star
 
@@ -32,6 +34,7 @@ COUNT_NAMES = {"date_dt": "date_rows", "customer_dt": "customer_rows", "movie_dt
                "cinema_dt": "cinema_rows", "promotion_dt": "promo_rows",
                "showing_dt": "showing_rows", "transaction_ft": "fact_rows"}
 MARKER = "_LOADED"
+CLAIM = "_CLAIM"
 
 
 class LoadRefused(RuntimeError):
@@ -74,6 +77,28 @@ def require_empty(spark: SparkSession, warehouse: str) -> None:
         raise LoadRefused(f"{path} already has rows; refusing to load")
 
 
+@contextmanager
+def claimed(spark: SparkSession, warehouse: str, take_over: bool = False) -> Iterator[None]:
+    """Keeps other loads out of a warehouse folder while this one runs.
+
+    The claim is a file that only one of several loads can create. A load whose
+    process was killed leaves its claim; ``take_over`` replaces that one. File
+    systems that cannot create a file exclusively (some object stores) still
+    refuse every load that starts after the claim is visible.
+    """
+    path, fs = hadoop_path(spark, f"{warehouse.rstrip('/')}/{CLAIM}")
+    try:
+        fs.create(path, take_over).close()
+    except Py4JJavaError as error:
+        if not error.java_exception.getClass().getName().endswith("FileAlreadyExistsException"):
+            raise
+        raise LoadRefused(f"another load has claimed {warehouse}; if it was stopped, resume it") from error
+    try:
+        yield
+    finally:
+        fs.delete(path, False)
+
+
 def _is_complete(spark: SparkSession, warehouse: str, table: str) -> bool:
     return exists(spark, f"{table_dir(warehouse, table)}/{MARKER}")
 
@@ -165,21 +190,23 @@ def load_tables(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]],
                 warehouse: str, resume: bool = False) -> DataFrame:
     """Writes the tables in load order and returns the count audit.
 
-    A fresh load refuses a warehouse whose fact has rows. With ``resume``,
+    A fresh load refuses a warehouse whose fact has rows or that another load
+    has claimed. With ``resume``,
     tables already marked complete are kept and the rest are (re)written,
-    replacing whatever a stopped run left; a warehouse whose fact is complete
+    replacing whatever a stopped run left, its claim included; a warehouse whose fact is complete
     is refused like a second load. The table of daily sales is brought up to date.
     """
-    if resume:
-        if _is_complete(spark, warehouse, "transaction_ft"):
-            raise LoadRefused(f"{warehouse} finished loading; refusing to load again")
-    else:
-        require_empty(spark, warehouse)
-    for table in LOAD_ORDER:
-        if resume and _is_complete(spark, warehouse, table):
-            continue
-        write_table(tables[table](), warehouse, table)
-    update_daily_sales(spark, warehouse)
+    with claimed(spark, warehouse, take_over=resume):
+        if resume:
+            if _is_complete(spark, warehouse, "transaction_ft"):
+                raise LoadRefused(f"{warehouse} finished loading; refusing to load again")
+        else:
+            require_empty(spark, warehouse)
+        for table in LOAD_ORDER:
+            if resume and _is_complete(spark, warehouse, table):
+                continue
+            write_table(tables[table](), warehouse, table)
+        update_daily_sales(spark, warehouse)
     return audit_counts(spark, warehouse)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import reports, upkeep
+from marquee.session import exists
 from marquee.sources import daily_sales, jdbc, warehouse
 from marquee.sources.star import read_star
 from marquee.sources.text_export import parse_fact_text_lines
@@ -50,6 +51,20 @@ def test_daily_sales_follow_the_fact(spark, odd, scratch):
         assert report(days, **given).collect() == report(sales, **given).collect()
 
 
+def test_only_one_load_has_a_folder(spark, odd, scratch):
+    star, target = read_star(spark, odd), f"{scratch}/warehouse"
+    stopped = warehouse.claimed(spark, target)
+    stopped.__enter__()  # a load that is running, or was killed
+    with pytest.raises(warehouse.LoadRefused):
+        warehouse.load_warehouse(spark, star, target)
+    assert warehouse.completed_tables(spark, target) == []
+    audit = warehouse.resume_warehouse_load(spark, star, target).first()
+    assert audit.movie_rows == star.movie.count() and not exists(spark, f"{target}/{warehouse.CLAIM}")
+    with pytest.raises(warehouse.LoadRefused):
+        warehouse.load_warehouse(spark, star, target)
+    assert not exists(spark, f"{target}/{warehouse.CLAIM}")
+
+
 def test_placeholder_rows_complete_the_dimensions(spark, odd, scratch):
     star = read_star(spark, odd)
     target = f"{scratch}/warehouse"
