@@ -10,6 +10,7 @@ import pytest
 from marquee import jobs
 from marquee.plans import models
 from marquee.sources.star import Star
+from tests.conftest import DATA_ROOT
 from tests.oracle import duckdb_rows
 
 _DAY = "(DATE '2013-12-31' + CAST(f.date_key AS INTEGER))"
@@ -52,8 +53,9 @@ def test_unit_price_quantiles_rank_error(spark, folder):
             assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)
 
 
-def test_sampled_estimates_within_bounds(spark, folder):
-    f = 0.01
+def test_sampled_estimates_within_bounds(spark):
+    folder = f"{DATA_ROOT}/sf0.1"  # smaller tables have too few rows a year for the bound
+    f, checked = 0.01, 0
     got = {r.sale_year: r for r in jobs.sampled_sales_estimate_by_year(spark, folder).collect()}
     _, rows = duckdb_rows(folder, f"""
         SELECT CAST(year({_DAY}) AS INTEGER), count(*), sum(coalesce(f.total_price, 0)),
@@ -65,6 +67,8 @@ def test_sampled_estimates_within_bounds(spark, folder):
         r = got[year]
         assert abs(r.est_txn - t) <= 4 * math.sqrt(t * (1 - f) / f)
         assert abs(r.est_sales - float(s)) <= 4 * math.sqrt(float(s2) * (1 - f) / f)
+        checked += 1
+    assert checked >= 10
 
 
 def test_heavy_hitters_exact_set(spark, folder):
