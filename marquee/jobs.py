@@ -316,9 +316,9 @@ def require_empty_guard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parse_fact_text_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed rows of the valid export lines; invalid lines go to a quarantine folder."""
-    lines = read_star(spark, source_dir).text_lines
-    text_export.quarantined_lines(lines).write.parquet(run_folder(spark, "quarantine"))
-    return text_export.parse_fact_text_lines(lines)
+    good, bad = text_export.split_lines(read_star(spark, source_dir).text_lines)
+    bad.write.parquet(run_folder(spark, "quarantine"))
+    return good
 
 
 def export_fact_text(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from marquee.functions.calendar import sale_year
 from marquee.schema import FACT_COLUMNS, PARSED_FACT
+from marquee.session import run_folder
 
 NULL_TOKEN = "\\N"
 # \z is the absolute end of the text; Java's $ would also match before a final "\r".
@@ -72,22 +73,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return fields.select(F.inline(F.array(row)))
 
 
-def parse_fact_text_lines(lines: DataFrame) -> DataFrame:
-    """Typed fact rows of the valid lines, with their source file and line number."""
-    parsed = parse_lines(lines)
-    return parsed.where(F.col("reason").isNull()).select(
-        "source_file", "line_no", *[f.name for f in PARSED_FACT.fields])
-
-
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """The invalid lines with source file, line number, the line and a reason."""
-    return parse_lines(lines).where(F.col("reason").isNotNull()).select(
-        "source_file", "line_no", "line", "reason")
-
-
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed valid rows, quarantined lines) from one parse."""
-    parsed = parse_lines(lines)
+    """(typed fact rows of the valid lines, invalid lines with a reason), each with
+    source file and line number.
+
+    The parsed lines are stored once in a new folder of the run and both results
+    read from there, so no line is parsed twice however often they are used.
+    """
+    spark = lines.sparkSession
+    folder = run_folder(spark, "parsed-lines")
+    # A valid line's text is never needed again.
+    parse_lines(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).write.parquet(folder)
+    parsed = spark.read.parquet(folder)
     good = parsed.where(F.col("reason").isNull()).select(
         "source_file", "line_no", *[f.name for f in PARSED_FACT.fields])
     bad = parsed.where(F.col("reason").isNotNull()).select(
@@ -111,11 +108,13 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     """
     rows = lines.withColumn("id", F.monotonically_increasing_id())
     earlier = Window.partitionBy("source_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    # One short row per file split, so a tiny share of the text's size.
+    # One short row per file split. Stored first, so that Spark knows their size when it chooses the join.
     shifts = (rows.groupBy("source_file", "split").agg(F.min("id").alias("first"), F.count("*").alias("n"))
               .select("source_file", "split",
                       (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
-    return rows.join(F.broadcast(shifts), ["source_file", "split"]).select(
+    folder = run_folder(lines.sparkSession, "line-shifts")
+    shifts.write.parquet(folder)
+    return rows.join(lines.sparkSession.read.parquet(folder), ["source_file", "split"]).select(
         "source_file", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 

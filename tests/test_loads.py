@@ -233,7 +233,7 @@ def test_merging_nothing_new_twice(spark, sf01, scratch):
     from marquee.sources.star import read_star
     star = read_star(spark, sf01)
     lines = star.text_lines.limit(200)
-    everything = text_export.parse_fact_text_lines(lines)
+    everything = text_export.split_lines(lines)[0]
     for _ in range(2):
         added = text_export.merge_text_export(
             spark, lines, f"{scratch}/fact", f"{scratch}/bad", f"{scratch}/staging", base_fact=everything)

@@ -11,7 +11,7 @@ from marquee.plans import reports, upkeep
 from marquee.session import exists
 from marquee.sources import daily_sales, jdbc, warehouse
 from marquee.sources.star import read_star
-from marquee.sources.text_export import parse_fact_text_lines
+from marquee.sources.text_export import split_lines
 
 
 def test_update_is_the_same_from_any_state(spark, odd, scratch):
@@ -21,7 +21,7 @@ def test_update_is_the_same_from_any_state(spark, odd, scratch):
     first = {r.name: r.row_count for r in upkeep.update_warehouse(spark, star, target).collect()}
     again = {r.name: r.row_count for r in upkeep.update_warehouse(spark, star, target).collect()}
     ids = star.fact.select("transaction_id").union(
-        parse_fact_text_lines(star.text_lines).select("transaction_id")).distinct().count()
+        split_lines(star.text_lines)[0].select("transaction_id")).distinct().count()
     assert first == again and len(first) == 15
     assert first["transaction_ft"] == ids
 
@@ -95,3 +95,16 @@ def test_database_stores_very_long_text(spark):
     rows = spark.createDataFrame([(1, "é\n " * 20_000), (2, None)], "id long, text string")
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:12]};create=true"
     assert sorted(jdbc.roundtrip(rows, url, "texts", "id").collect()) == sorted(rows.collect())
+
+
+def test_database_reads_are_even_for_crowded_keys(spark):
+    # Most keys lie close together, one key repeats and a few are far away or missing.
+    keys = [*range(5_000, 9_000), *[7] * 300, -10**12, 10**15, None, None]
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "id long, place int")
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:12]};create=true"
+    stored = jdbc.roundtrip(rows, url, "crowded", "id")
+    assert sorted(r.place for r in stored.collect()) == list(range(len(keys)))
+    sizes = [r["count"] for r in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * len(keys) / 8
+    empty = jdbc.roundtrip(rows.limit(0), url, "nothing", "id")
+    assert empty.isEmpty() and empty.schema == rows.schema
