@@ -2,9 +2,10 @@
 
 Documents are placed by best fit, largest first: each goes to the fullest
 sequence that still has room for it and that it does not conflict with. A
-sequence never holds two copies or near copies of one text, and holds at most
-``MAX_PER_SOURCE`` documents of one source. Each open sequence carries bitmaps
-of its sources and duplicate clusters. Sequences are kept by the room they
+sequence never holds two copies or near copies of one text, and only a limited
+number of documents of one source: ``MAX_PER_SOURCE``, or twice an even spread
+where a source has more documents than that leaves room for. Each open sequence
+carries bitmaps of its duplicate clusters and of the sources at their limit. Sequences are kept by the room they
 have left; the search starts at the document's length and goes on to the next
 larger room until a sequence fits without conflict.
 
@@ -16,6 +17,7 @@ pieces that are packed on their own, so no task sees more than one group.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -42,7 +44,8 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
     by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     rooms = 0  # bit r is set when some sequence has r words left
     holds: list[int] = []  # bitmap of duplicate clusters, by sequence
-    seen: list[list[int]] = []  # bitmaps of the sources seen once, twice, ..., by sequence
+    full: list[int] = []  # bitmap of sources at their limit, by sequence
+    held: Counter[tuple[int, int]] = Counter()  # items by sequence and source
     where, start = [], []
     for size, source, cluster in zip(sizes, sources, clusters):
         source_bit, cluster_bit = 1 << source, 1 << cluster
@@ -53,7 +56,7 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
                 break
             room += (larger & -larger).bit_length() - 1
             for at, sequence in enumerate(by_room[room]):
-                if not (holds[sequence] & cluster_bit or seen[sequence][-1] & source_bit):
+                if not (holds[sequence] & cluster_bit or full[sequence] & source_bit):
                     chosen = sequence
                     del by_room[room][at]
                     if not by_room[room]:
@@ -64,12 +67,11 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
         if chosen is None:
             chosen, room = len(holds), capacity
             holds.append(0)
-            seen.append([0] * per_source)
+            full.append(0)
         holds[chosen] |= cluster_bit
-        for times, bitmap in enumerate(seen[chosen]):
-            if not bitmap & source_bit:
-                seen[chosen][times] |= source_bit
-                break
+        held[chosen, source] += 1
+        if held[chosen, source] >= per_source:
+            full[chosen] |= source_bit
         where.append(chosen)
         start.append(capacity - room)
         by_room[room - size].append(chosen)
@@ -77,13 +79,22 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
     return where, start
 
 
+def source_limit(sizes: list[int], sources: list[int], capacity: int, per_source: int = MAX_PER_SOURCE) -> int:
+    """Items of one source a sequence may hold: ``per_source``, or twice what the
+    largest source has per sequence if all were full."""
+    sequences = max(1, -(-sum(sizes) // capacity))
+    return max(per_source, 2 * -(-max(Counter(sources).values(), default=0) // sequences))
+
+
 def _pack_group(capacity: int, per_source: int):
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["words", "cluster", "doc_id", "text_hash", "copy"],
                                 ascending=[False, True, True, True, True])
         sources = pd.factorize(rows["source"], use_na_sentinel=False)[0].tolist()
         clusters = pd.factorize(rows["cluster"], use_na_sentinel=False)[0].tolist()
-        where, start = best_fit(rows["words"].tolist(), sources, clusters, capacity, per_source)
+        sizes = rows["words"].tolist()
+        where, start = best_fit(sizes, sources, clusters, capacity,
+                                source_limit(sizes, sources, capacity, per_source))
         return pd.DataFrame({
             "doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "cluster": rows["cluster"],
             "copy": rows["copy"], "piece": rows["piece"],

@@ -15,9 +15,10 @@ never candidates, reach Spark's driver, however large the corpus is.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 import pandas as pd
@@ -127,6 +128,9 @@ def _votes(kind: str, text: str, start: int, end: int) -> tuple[tuple[int, ...],
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, pattern number) of candidates that overlap no taken span."""
     found = []
+    taken = sorted(taken, key=lambda span: span[1])
+    starts = [a for _, a, _ in taken]
+    reach = list(accumulate((b for _, _, b in taken), max))  # furthest end of the spans so far
     searches = [("name", NAME)]
     if DIGIT.search(text):
         searches.append(("local_phone", LOCAL_PHONE))
@@ -135,7 +139,8 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str,
     for kind, pattern in searches:
         for m in pattern.finditer(text):
             start, end = m.span()
-            if any(a < end and start < b for _, a, b in taken):
+            earlier = bisect_left(starts, end)
+            if earlier and reach[earlier - 1] > start:
                 continue
             votes, mark = _votes(kind, text, start, end)
             number = ADDED_KINDS.index(kind)

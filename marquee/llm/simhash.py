@@ -6,10 +6,12 @@ its word shingles have it set. Two fingerprints link when few bits differ.
 Finding the links: the 64 bits form 32 segments of two bits, and a
 fingerprint is embedded as its bit count per segment. The Manhattan distance
 of two such count vectors never exceeds the number of differing bits, so it
-can rule pairs out. The segments lie in ``distance + 2`` blocks; two vectors
-within the distance agree wholly in at least two blocks, so joining on the
-grid cells of every pair of blocks finds every link. Pairs of a cell are then
-tested by Manhattan distance and last by the differing bits.
+can rule pairs out. The segments lie in blocks; two vectors within the distance
+agree wholly in all but ``distance`` blocks, so joining on the grid cells of
+every choice of that many blocks finds every link. Pairs of a cell are then
+tested by Manhattan distance and last by the differing bits. More blocks make
+more but much smaller cells, so their number follows the number of fingerprints
+and the comparisons per fingerprint stay bounded; every number finds all links.
 
 Counts are kept in unary (0 = 00, 1 = 01, 2 = 11), which makes the Manhattan
 distance the bit count of an exclusive or.
@@ -18,14 +20,16 @@ distance the bit count of an exclusive or.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from math import comb
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from marquee.llm.common import cut, minimum_labels, read_corpus, text_bytes, whole_groups
 from marquee.llm.components import connected_components
@@ -35,6 +39,10 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 SEGMENTS = 32
 LOW_BITS = 0x5555_5555_5555_5555
+#: Chance that two random segments have the same bit count: (1/4)^2 + (1/2)^2 + (1/4)^2.
+EQUAL_SEGMENTS = 0.375
+#: Random fingerprints that one is compared with, at most, as long as more blocks can achieve it.
+COMPARISONS = 1_000
 #: Rows of one cell that one task compares; larger cells are split into pairs of parts.
 CELL_ROWS = 2_000
 #: Links held at once while a batch of cells is compared.
@@ -80,11 +88,23 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         run, "doc_id long, fp long")
 
 
-def _block_masks(distance: int) -> list[int]:
-    """For every pair of blocks, a mask over the unary counts of its segments."""
-    edges = np.linspace(0, SEGMENTS, distance + 3).round().astype(int)
-    blocks = [sum(3 << 2 * s for s in range(a, b)) for a, b in zip(edges, edges[1:])]
-    return [x | y for x, y in combinations(blocks, 2)]
+def expected_comparisons(fingerprints: int, blocks: int, distance: int) -> float:
+    """Random fingerprints that share a cell with one, counted once per cell."""
+    agree = blocks - distance
+    return fingerprints * comb(blocks, agree) * EQUAL_SEGMENTS ** (SEGMENTS * agree / blocks)
+
+
+def block_count(fingerprints: int, distance: int) -> int:
+    """The fewest blocks that keep the expected comparisons within ``COMPARISONS``."""
+    choices = range(distance + 2, max(distance + 2, min(SEGMENTS, distance + 6)) + 1)
+    return next((b for b in choices if expected_comparisons(fingerprints, b, distance) <= COMPARISONS), choices[-1])
+
+
+def _block_masks(distance: int, blocks: int) -> list[int]:
+    """For every choice of ``blocks - distance`` blocks, a mask over the unary counts of its segments."""
+    edges = np.linspace(0, SEGMENTS, blocks + 1).round().astype(int)
+    masks = [sum(3 << 2 * s for s in range(a, b)) for a, b in zip(edges, edges[1:])]
+    return [reduce(or_, chosen) for chosen in combinations(masks, blocks - distance)]
 
 
 def _signed(value: int) -> int:
@@ -127,23 +147,27 @@ def _cell_links(distance: int):
     return run
 
 
-def fingerprint_links(nodes: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
+def fingerprint_links(nodes: DataFrame, distance: int = MAX_DISTANCE, blocks: int | None = None) -> DataFrame:
     """Links (u, v) that connect all nodes (node, fp) within ``distance`` bits.
 
     Fingerprints must be distinct. Links that follow from others of the same
     cell are left out, so a dense group gives as many rows as it has nodes,
     not as many as it has pairs. A cell of more than ``CELL_ROWS`` rows is
-    split into parts, and every pair of parts is compared on its own.
+    split into parts, and every pair of parts is compared on its own. ``blocks``
+    is chosen by the number of nodes unless given.
     """
+    blocks = blocks or block_count(nodes.count(), distance)
     either = F.expr(f"(fp | shiftrightunsigned(fp, 1)) & {LOW_BITS}L")
     both = F.expr(f"shiftleft((fp & shiftrightunsigned(fp, 1)) & {LOW_BITS}L, 1)")
     embedded = nodes.select("node", "fp", either.bitwiseOR(both).alias("counts"))
     cells = F.array(*(F.xxhash64(F.lit(i), F.col("counts").bitwiseAND(F.lit(_signed(mask))))
-                      for i, mask in enumerate(_block_masks(distance))))
+                      for i, mask in enumerate(_block_masks(distance, blocks))))
     entries = embedded.withColumn("cell", F.explode(cells))
     parts = F.greatest(F.lit(1), F.ceil(F.col("n") * 2 / F.lit(CELL_ROWS))).cast("int")
+    # Counted before the join, so that a crowded cell is never gathered in one task.
+    crowded = entries.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
     shared = (
-        entries.withColumn("n", F.count("*").over(Window.partitionBy("cell"))).where("n > 1")
+        entries.join(crowded, "cell")
         .withColumn("parts", F.when(F.col("n") <= CELL_ROWS, 1).otherwise(parts))
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

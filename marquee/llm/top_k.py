@@ -8,8 +8,10 @@ the coordinate where the query is largest, so only vectors in that range are
 multiplied; otherwise vectors that are too short are left out. Everything that
 remains is multiplied exactly.
 
-A task compares one block of queries with one stretch of the sorted vectors,
-and passes on ``k`` rows per query.
+A task compares one block of queries with one stretch of the sorted vectors.
+The longest vectors are searched first, then ever more stretches at once. Each
+query takes its k-th best score along as a lower bound: it skips stretches whose
+vectors are too short to reach it, and tasks pass on only rows that do.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ QUERY_STEP = 20
 QUERY_ROWS = 4_096
 STRETCH_ROWS = 16_384
 BUCKET_ROWS = 1_024
+#: Below every score.
+LEAST = -(2**62)
+#: Each round searches this many times the stretches of the round before.
+ROUND_GROWTH = 8
 #: Cosine threshold from which a bucket is pruned by coordinate instead of length.
 COORDINATE_FROM = 0.95
 
@@ -43,10 +49,11 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
 
 
 def best_rows(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-              k: int = K) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+              k: int = K, least: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query index, vector index, score) of each query's k best vectors but itself.
 
-    Values are whole numbers; ties go to the smaller id.
+    Values are whole numbers; ties go to the smaller id. Scores below a query's
+    ``least`` are left out.
     """
     exact = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1] < 2**53
     if not exact:  # products beyond what doubles hold exactly
@@ -59,14 +66,15 @@ def best_rows(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, i
     places[by_id] = np.arange(len(ids))
     vectors, ids, norms, places = vectors[order], ids[order], norms[order], places[order]
     n = len(queries)
-    worst = -(2**62)  # can be negated
+    worst = LEAST  # can be negated
+    least = np.full(n, worst + 1) if least is None else np.maximum(least, worst + 1)
     top = np.full((n, k), worst, np.int64)
     top_places = np.full((n, k), np.iinfo(np.int64).max)
 
     def merge(rows: np.ndarray, scores: np.ndarray, their_ids: np.ndarray, their_places: np.ndarray) -> None:
         """Keeps the k best of the present results and new scores (rows x vectors)."""
         scores = np.where(their_ids == query_ids[rows, None], worst, scores.astype(np.int64))
-        rows_, columns = np.nonzero(scores >= np.maximum(top[rows, -1], worst + 1)[:, None])
+        rows_, columns = np.nonzero(scores >= np.maximum(top[rows, -1], least[rows])[:, None])
         if not rows_.size:
             return
         changed, place = np.unique(rows_, return_inverse=True)
@@ -84,7 +92,7 @@ def best_rows(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, i
     for start in range(0, len(vectors), BUCKET_ROWS):
         part = slice(start, start + BUCKET_ROWS)
         bucket, bucket_ids, bucket_norms, bucket_places = vectors[part], ids[part], norms[part], places[part]
-        kth = top[:, -1].astype(float)
+        kth = np.maximum(top[:, -1], least).astype(float)
         with np.errstate(divide="ignore", invalid="ignore"):
             need = np.where(kth <= 0, -1.0, kth / (lengths * bucket_norms[0]))
         need = np.where(np.isnan(need), -1.0, need) * (1 - 1e-12)
@@ -119,7 +127,8 @@ def _search(dims: int, k: int):
                 part = table.slice(rows[0], len(rows))
                 asks = part.column("asks").to_numpy()
                 ids, matrix = part.column("vec_id").to_numpy(), padded_matrix(part.column("vec"), dims)
-                q, found, score = best_rows(matrix[asks], ids[asks], matrix[~asks], ids[~asks], k)
+                least = part.column("least").to_numpy()[asks]
+                q, found, score = best_rows(matrix[asks], ids[asks], matrix[~asks], ids[~asks], k, least)
                 query = ids[asks][q]
                 # All vectors of a query id are in this task; each candidate row counts once, by its best score.
                 by = np.lexsort((-score, found, query))
@@ -142,27 +151,40 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFram
     """
     queries = cut(queries.select("vec_id", "vec").distinct())
     dims, n = vectors.agg(F.coalesce(F.max(F.size("vec")), F.lit(1)), F.count("*")).first()
-    stretches = max(1, -(-n // STRETCH_ROWS))
     groups = max(1, -(-queries.count() // QUERY_ROWS))
-    length = F.aggregate("vec", F.lit(0.0), lambda total, x: total + x * x)
-    ranged = cut(vectors.select("vec_id", "vec", length.alias("length"))
-                 .repartitionByRange(stretches, F.desc("length"), "vec_id")
-                 .select("vec_id", "vec", F.spark_partition_id().alias("stretch")))
+    squares = F.aggregate("vec", F.lit(0.0), lambda total, x: total + x * x)
+    ranged = cut(vectors.select("vec_id", "vec", squares.alias("squares"))
+                 .repartitionByRange(max(1, -(-n // STRETCH_ROWS)), F.desc("squares"), "vec_id")
+                 .withColumn("stretch", F.spark_partition_id()))
+    longest = cut(ranged.groupBy("stretch").agg(F.max("squares").alias("longest")))
     # Spark may have cut more or fewer stretches than asked for.
-    stretches = ranged.agg(F.coalesce(F.max("stretch"), F.lit(0))).first()[0] + 1
-    sorted_ = ranged.select("vec_id", "vec", F.lit(False).alias("asks"), "stretch",
-                            F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
-    asked = queries.select(
-        "vec_id", "vec", F.lit(True).alias("asks"),
-        F.explode(F.sequence(F.lit(0), F.lit(stretches - 1))).alias("stretch"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("group"))
-    task = F.col("stretch").cast("long") * groups + F.col("group")
-    found = (sorted_.union(asked).select(task.alias("task"), "asks", "vec_id", "vec")
-             .repartition("task").sortWithinPartitions("task")
-             .mapInArrow(_search(dims, k), "query_id long, vec_id long, score long"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    stretches = longest.agg(F.coalesce(F.max("stretch"), F.lit(-1))).first()[0] + 1
+    asking = queries.select("vec_id", "vec", squares.alias("squares"),
+                            F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("group"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = queries.sparkSession.createDataFrame([], "query_id long, vec_id long, score long, rank int")
+    start, size = 0, 1
+    while start < stretches:
+        end = min(stretches, start + size)
+        least = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+        reach = F.col("least").cast("double")
+        asked = (asking.join(least, "vec_id", "left")
+                 .withColumn("stretch", F.explode(F.sequence(F.lit(start), F.lit(end - 1)))).join(longest, "stretch")
+                 .where(F.col("least").isNull() | (reach <= 0) |
+                        (F.col("squares") * F.col("longest") >= reach * reach * (1 - 1e-9))))
+        tasks = cut(asked.select("stretch", "group").distinct())
+        if tasks.isEmpty():
+            break  # all further vectors are shorter still
+        task = (F.col("stretch").cast("long") * groups + F.col("group")).alias("task")
+        rows = ranged.join(tasks, "stretch").select(
+            task, F.lit(False).alias("asks"), "vec_id", "vec", F.lit(LEAST).alias("least")).union(asked.select(
+                task, F.lit(True), "vec_id", "vec", F.coalesce("least", F.lit(LEAST))))
+        found = (rows.repartition("task").sortWithinPartitions("task")
+                 .mapInArrow(_search(dims, k), "query_id long, vec_id long, score long"))
+        best = cut(best.drop("rank").union(found).withColumn("rank", F.row_number().over(order))
+                   .where(F.col("rank") <= k))
+        start, size = end, size * ROUND_GROWTH
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def exact_top_k(spark: SparkSession, source_dir: str) -> DataFrame:

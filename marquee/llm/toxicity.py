@@ -143,7 +143,7 @@ def with_scores(docs: DataFrame, labels: DataFrame, name: str = "score") -> Data
     train = training_rows(docs, labels)
     lexicon = learn_lexicon(train)
     share = train.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
-    if not lexicon or share in (0.0, 1.0):
+    if share in (0.0, 1.0):
         return docs.withColumn(name, F.lit(float(share)))
     data = cut(train.select(
         array_to_vector(feature_column(F.col("text"), lexicon)).alias("features"),
@@ -174,5 +174,5 @@ def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity score and verdict of every document."""
     docs = read_corpus(spark, source_dir, "documents").select("doc_id", "text")
     return with_scores(docs, read_corpus(spark, source_dir, "labels")).select(
-        "doc_id", (crc_remainder("doc_id", 3) == 1).alias("held_out"), "score",
+        "doc_id", F.coalesce(crc_remainder("doc_id", 3) == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= REJECT_SCORE).cast("int").alias("predicted"))

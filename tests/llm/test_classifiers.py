@@ -27,6 +27,14 @@ def test_toxicity_without_labels_and_odd_rows(spark, odd_documents, documents):
     assert kept.where("text like '%fool%'").count() == 0 and kept.count() == 108
 
 
+def test_toxicity_without_telling_words(spark, documents):
+    # Made-up texts of the same words; only capitals and exclamation marks tell them apart.
+    texts = documents([(i, "GO AWAY NOW !!!" if i % 2 else "go away now", "en", "a") for i in range(200)])
+    labels = texts.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    scores = {r.doc_id: r.score for r in toxicity.with_scores(texts, labels).collect()}
+    assert all((scores[i] >= 0.7) == bool(i % 2) for i in range(200))
+
+
 def test_language_on_held_out_documents(spark, sf01):
     truth = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")
     rows = language.language_id(spark, sf01).where("held_out").join(truth, "doc_id").collect()

@@ -75,6 +75,35 @@ def test_best_fit_takes_the_fullest_sequence_without_conflict():
     assert where == [0, 0, 1]
 
 
+@pytest.mark.parametrize("names", [1, 2, 40])
+def test_sequences_are_full_however_many_sources_there_are(names):
+    rng = random.Random(names)
+    sizes = sorted((rng.randint(20, 80) for _ in range(4_096)), reverse=True)
+    sources = [rng.randrange(names) for _ in sizes]
+    limit = packing.source_limit(sizes, sources, 2_048)
+    where, _ = packing.best_fit(sizes, sources, list(range(len(sizes))), 2_048, limit)
+    assert sum(sizes) >= 0.95 * 2_048 * len(set(where))
+    assert max(Counter(zip(where, sources)).values()) <= limit
+
+
+def test_best_fit_takes_a_fullest_sequence_each_time():
+    rng = random.Random(4)
+    items = [(rng.randint(0, 40), rng.randrange(3), rng.randrange(60)) for _ in range(300)]
+    where, start = packing.best_fit(*map(list, zip(*items)), 64, per_source=3)
+    held: list[list[tuple]] = []
+    for (size, source, cluster), sequence, offset in zip(items, where, start):
+        # Every open sequence is looked at, with what it holds so far.
+        used = {n: sum(i[0] for i in rows) for n, rows in enumerate(held)
+                if sum(i[0] for i in rows) + size <= 64 and all(i[2] != cluster for i in rows)
+                and sum(i[1] == source for i in rows) < 3}
+        if used:
+            assert used[sequence] == max(used.values()) == offset
+        else:
+            assert (sequence, offset) == (len(held), 0)
+            held.append([])
+        held[sequence].append((size, source, cluster))
+
+
 def test_every_word_is_packed_once(sources, odd_documents, documents):
     for docs in (sources, odd_documents):
         rows = packing.pack(packing.sized_documents(docs), capacity=64).collect()

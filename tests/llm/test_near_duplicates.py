@@ -39,9 +39,18 @@ def test_links_connect_what_brute_force_connects(spark, monkeypatch):
     left, right = np.nonzero(np.triu(np.bitwise_count(values[:, None] ^ values) <= 4, 1))
     expected = minimum_labels(len(values), left, right)
     nodes = spark.createDataFrame([(i, int(v)) for i, v in enumerate(values.view(np.int64))], "node long, fp long")
-    links = simhash.fingerprint_links(nodes)
-    found = {r.node: r.component for r in connected_components(links).collect()}
-    assert [found.get(i, i) for i in range(len(values))] == expected.tolist()
+    for blocks in (None, 7, 8, 10):
+        links = simhash.fingerprint_links(nodes, blocks=blocks)
+        found = {r.node: r.component for r in connected_components(links).collect()}
+        assert [found.get(i, i) for i in range(len(values))] == expected.tolist()
+
+
+def test_comparisons_stay_bounded_as_the_corpus_grows():
+    used = []
+    for fingerprints in (10**3, 10**6, 10**7, 10**8):
+        used.append(simhash.block_count(fingerprints, 4))
+        assert simhash.expected_comparisons(fingerprints, used[-1], 4) <= simhash.COMPARISONS
+    assert used == sorted(used) and used[0] == 6
 
 
 def test_components_of_a_chain_and_of_no_edges(spark):

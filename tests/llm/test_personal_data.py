@@ -69,3 +69,15 @@ def test_masked_text_keeps_everything_else(odd_documents, documents):
     same = pii.with_masked_text(odd_documents)
     assert same.columns == odd_documents.columns
     assert sorted(map(str, same.collect())) == sorted(map(str, odd_documents.collect()))
+
+
+def test_candidates_never_overlap_base_spans():
+    # Made-up names, addresses and numbers in random order, some of them running into each other.
+    rng = random.Random(5)
+    pieces = ["Maria Keller ", "call 030 1234 5678 ", "ann (at) example (dot) org ", "a.b@example.org ",
+              "+49 (30) 1234-5678 ", "Peter.Smith@example.org", "10.0.0.1 "]
+    for _ in range(200):
+        text = "".join(rng.choices(pieces, k=12))
+        taken = pii.base_spans(text)
+        apart = [c for c in pii.candidates(text, []) if not any(a < c[2] and c[1] < b for _, a, b in taken)]
+        assert pii.candidates(text, taken) == apart
