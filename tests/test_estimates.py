@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pytest
 
 from marquee import jobs
@@ -158,3 +160,22 @@ def test_recommended_movies_are_new_and_suit_the_customer(spark):
     assert sum(r.movie_key // 20 == (r.customer_id - 100) // 20 for r in rows) >= 190
     nobody = Star(transaction_ft=star.fact.limit(0), customer_dt=star.customer, movie_dt=star.movie)
     assert models.movie_recommendations(nobody).count() == 0
+
+
+def test_movies_searched_in_blocks_equal_all_products():
+    rng = np.random.default_rng(5)
+    tastes, traits = rng.normal(size=(30, 4)).astype("float32"), rng.normal(size=(500, 4)).astype("float32")
+    traits *= rng.random((500, 1), "float32") ** 4  # few movies are long
+    keys = rng.permutation(500) + 1_000
+    bought = [rng.choice(keys, 497 if c == 3 else c, replace=False) for c in range(30)]  # one has nearly all
+    pairs = [{"block": b, "customer_ids": np.arange(b, 30, 2), "tastes": tastes[b::2].ravel(),
+              "times": np.array([len(x) for x in bought[b::2]]), "bought": np.concatenate(bought[b::2]),
+              "movie_keys": keys[part], "traits": traits[part].ravel()}
+             for part in (slice(0, 350), slice(350, 500)) for b in (0, 1)]
+    found = pd.concat(models._best_new_movies(5)(iter([pd.DataFrame(pairs[:3]), pd.DataFrame(pairs[3:])])))
+    for c in range(30):
+        scores = {k: s for k, s in zip(keys, traits @ tastes[c]) if k not in bought[c]}
+        rows = found[found.customer_id == c].sort_values("rec_rank")
+        assert list(rows.movie_key) == sorted(scores, key=scores.get, reverse=True)[:5]
+        assert np.allclose(rows.score, [scores[k] for k in rows.movie_key], atol=1e-5)
+        assert list(rows.rec_rank) == list(range(1, len(rows) + 1))
