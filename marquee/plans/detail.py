@@ -59,14 +59,16 @@ def wide_sales_table(star: Star, as_of: _dt.date = dimensions.DEFAULT_AS_OF) ->
     sales = first_arrival(star.fact.select(
         "transaction_id", "loaded_at", "date_key", "customer_key", "movie_key", "cinema_key",
         "promotion_key", "showing_key", *sale))
+    # Customers and movies grow with the sales, so these joins may shuffle them. They come
+    # first, while the rows are still narrow.
     out = star_join(sales, [
+        (dimensions.customer_dimension_build(star.customer, as_of), "customer_key",
+         ["customer_id", "gender", "age_group"]),
+        (star.movie, "movie_key", ["title", "genre", "director"]),
         (dimensions.cinema_dimension_build(star.cinema), "cinema_key",
          ["cinema_name", "city", "state", "hall_size"]),
         (dimensions.promotion_dimension_build(star.promotion), "promotion_key", ["promotion_type"]),
         (dimensions.showing_dimension_build(star.showing), "showing_key", ["period"]),
-        (star.movie, "movie_key", ["title", "genre", "director"]),
-        (dimensions.customer_dimension_build(star.customer, as_of), "customer_key",
-         ["customer_id", "gender", "age_group"]),
     ], how="left")
     return out.select(
         "transaction_id", day.alias("sale_date"), iso_year_week(day).cast("int").alias("year_week"),

@@ -3,9 +3,12 @@ row-at-a-time Python, and filters that reach the scan."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from marquee import jobs
+from marquee.sources.star import read_star
 
 READ_ONLY_JOBS = [
     "cinema_sales_rank", "director_movie_rank", "city_browser_rank", "state_browser_rank",
@@ -69,3 +72,9 @@ def test_scan_reads_only_needed_columns(spark, sf01):
     plan = _plan(jobs.city_browser_rank(spark, sf01))
     scan = [line for line in plan.split("\n") if "transaction_ft" in line][0]
     assert "sold_at" not in scan and "customer_key" not in scan and "browser" in scan
+
+
+def test_wide_table_joins_growing_dimensions_first(spark, sf001):
+    plan = jobs.detail.wide_sales_table(read_star(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    outermost_first = re.findall(r"Join LeftOuter, \((\w+)_key#", plan)
+    assert outermost_first == ["showing", "promotion", "cinema", "movie", "customer"]
