@@ -21,6 +21,8 @@ from marquee.schema import FACT_COLUMNS, PARSED_FACT
 from marquee.session import run_folder
 
 NULL_TOKEN = "\\N"
+#: About as many ids as fit Spark's default limit for a broadcast, 10 MB.
+BROADCAST_IDS = 500_000
 # \z is the absolute end of the text; Java's $ would also match before a final "\r".
 _INT_PATTERN = r"^-?[0-9]+\z"
 _PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
@@ -158,12 +160,15 @@ def new_sales(parsed: DataFrame, existing: DataFrame) -> DataFrame:
 
     The first-line pick is a row_number filter that Spark turns into a
     partial per-task limit before the shuffle. Stored ids are probed with the
-    new ids, never shuffled whole.
+    new ids, and shuffled only for a large export.
     """
     ids = parsed.select("transaction_id").distinct()
     # Only the existing ids that occur in the new lines matter: a semi join
     # against the (small) set of new ids scans the stored ids without
-    # shuffling them, then the anti join runs on that small remainder.
+    # shuffling them, then the anti join runs on that small remainder. More new ids
+    # than Spark broadcasts are hashed, as a merge join would sort all stored ids.
+    if parsed.count() > BROADCAST_IDS:
+        ids = ids.hint("shuffle_hash")
     known = (existing.select("transaction_id").where(F.col("transaction_id").isNotNull())
              .join(ids, "transaction_id", "left_semi").distinct())
     fresh = parsed.join(known, "transaction_id", "left_anti")

@@ -103,6 +103,25 @@ def test_export_then_parse_round_trip(spark, sf01, scratch):
     assert fact.select(*cols).exceptAll(good.select(*cols)).count() == 0
 
 
+def test_stored_ids_are_not_sorted_for_many_new_ids(spark, monkeypatch):
+    # Made-up sales: ids 0 to 49, each on two lines; the even ones below 40 are stored.
+    parsed = spark.range(100).selectExpr("'f.tsv' AS source_file", "id AS line_no", *(
+        f"CAST({'id % 50' if f.name == 'transaction_id' else '1'} AS {f.dataType.simpleString()}) AS {f.name}"
+        for f in text_export.PARSED_FACT.fields))
+    stored = spark.range(0, 40, 2).withColumnRenamed("id", "transaction_id")
+    monkeypatch.setattr(text_export, "BROADCAST_IDS", 99)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = text_export.new_sales(parsed, stored)
+        joins = [line for line in new._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftSemi" in line]
+        found = sorted(r.transaction_id for r in new.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
+    assert found == [i for i in range(50) if i % 2 or i >= 40]
+
+
 def test_merge_is_idempotent(spark, sf01, scratch):
     star = read_star(spark, sf01)
     args = (spark, star.text_lines, f"{scratch}/fact", f"{scratch}/q")
